@@ -37,13 +37,14 @@ def null_post_sentinels(raw_posts: DataFrame, sentinels=SENTINELS) -> DataFrame:
     )
 
 
-def clean_posts(raw_posts: DataFrame, sentinels=SENTINELS, dedup: bool = True) -> DataFrame:
+def clean_posts(raw_posts: DataFrame, sentinels=SENTINELS, dedup: bool = True, keep: tuple = ()) -> DataFrame:
     """One cleaned row per post key.
 
     ``index`` is renamed ``ind``; sentinels become NULL; ``follower_count``
     is parsed to int (``12k`` 12000, ``1.5k`` 1500, ``3M`` 3000000); the
     ``Local save in`` prefix is removed from ``save_location``; ``downloaded``
     becomes an int.  Rows of one key are copies, so any one of them is kept.
+    Columns named in ``keep`` are carried through unchanged after the others.
     """
     df = dedup_by_key(raw_posts, ["index"]) if dedup else raw_posts
 
@@ -63,6 +64,7 @@ def clean_posts(raw_posts: DataFrame, sentinels=SENTINELS, dedup: bool = True) -
         strip_save_location("save_location").alias("save_location"),
         "category",
         parse_int("downloaded").alias("downloaded"),
+        *keep,
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 MERGE_BATCH = "merge_batch"
@@ -30,7 +31,7 @@ def _stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema.add(MERGE_BATCH, "string"))
+        return spark.createDataFrame([], StructType(list(schema.fields)).add(MERGE_BATCH, "string"))
 
 
 def merge_new_keys(spark: SparkSession, path: str, batch: DataFrame, batch_id: str, key: str = "ind") -> DataFrame:
