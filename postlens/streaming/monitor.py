@@ -27,9 +27,8 @@ def arrival_counts(
 ) -> DataFrame:
     """Records and malformed records per stream per arrival-time window.
 
-    The watermark is taken over every record the source delivers, before the
-    stream filter, so the arrival clock advances even while one stream is
-    quiet.  With ``delay`` 0 a window is final once a later record arrives.
+    With ``delay`` 0 a window is final once a later record of the monitored
+    streams arrives; windows are appended once final.
     """
     flagged = with_malformed_flag(records.withWatermark("arrival_time", delay))
     return (

@@ -10,6 +10,7 @@ def data_root() -> str:
 
 
 def tables_dir(scale: str = "sf0.01") -> str:
+    """The folder of one scale (``sf0.01``) or of the odd-rows copy (``odd``)."""
     return os.path.join(data_root(), scale)
 
 
