@@ -91,12 +91,10 @@ def exact_lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
         return whole.drop("__all")
     group_cols = list(group_cols)
     value = F.col(value_col)
-    counts = (
-        df.where(value.isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__hi", F.shiftright(value, _RADIX_BITS))
-    )
+    # One aggregate of the input feeds every later step (NULL values included,
+    # so groups with no value are still seen); Spark reuses its shuffle.
+    pairs = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__n"))
+    counts = pairs.where(value.isNotNull()).withColumn("__hi", F.shiftright(value, _RADIX_BITS))
     by_group = Window.partitionBy(*group_cols)
 
     def running(order: str) -> Window:
@@ -120,7 +118,7 @@ def exact_lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
         .where((cum2 - F.col("__n") < F.col("__rest")) & (cum2 >= F.col("__rest")))
         .select(*group_cols, value.alias(out_col))
     )
-    groups = df.select(*group_cols).distinct()
+    groups = pairs.select(*group_cols).distinct()
     return null_safe_join(groups, picked, group_cols, "left")
 
 
