@@ -5,6 +5,8 @@ Each constant is one SELECT over the landed tables registered as views
 and compare with the Spark jobs row for row.
 """
 
+from postlens.schemas import AGE_BANDS, SENTINELS, UNKNOWN_AGE_GROUP
+
 # Pattern fragments shared with the Spark expressions' rules.
 _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
@@ -47,22 +49,23 @@ def iso_utc_sql(column: str) -> str:
 
 
 def age_group_sql(column: str) -> str:
-    return (
-        f"(CASE WHEN {column} BETWEEN 18 AND 24 THEN '18-24' WHEN {column} BETWEEN 25 AND 35 THEN '25-35' "
-        f"WHEN {column} BETWEEN 36 AND 50 THEN '36-50' WHEN {column} > 50 THEN '50+' ELSE 'Unknown' END)"
+    branches = " ".join(
+        f"WHEN {column} >= {low} THEN '{label}'" if high is None else f"WHEN {column} BETWEEN {low} AND {high} THEN '{label}'"
+        for label, low, high in AGE_BANDS
     )
+    return f"(CASE {branches} ELSE '{UNKNOWN_AGE_GROUP}' END)"
 
 
 CLEAN_POSTS_SQL = f"""
 SELECT CAST("index" AS BIGINT) AS ind,
        unique_id,
-       {sentinel_sql('title', ['No Title Data Available'])} AS title,
-       {sentinel_sql('description', ['No description available', 'No description available Story format'])} AS description,
-       {follower_count_sql(sentinel_sql('follower_count', ['User Info Error']))} AS follower_count,
-       {sentinel_sql('poster_name', ['User Info Error'])} AS poster_name,
-       {sentinel_sql('tag_list', ['N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e'])} AS tag_list,
+       {sentinel_sql('title', SENTINELS['title'])} AS title,
+       {sentinel_sql('description', SENTINELS['description'])} AS description,
+       {follower_count_sql(sentinel_sql('follower_count', SENTINELS['follower_count']))} AS follower_count,
+       {sentinel_sql('poster_name', SENTINELS['poster_name'])} AS poster_name,
+       {sentinel_sql('tag_list', SENTINELS['tag_list'])} AS tag_list,
        is_image_or_video,
-       {sentinel_sql('image_src', ['Image src error.'])} AS image_src,
+       {sentinel_sql('image_src', SENTINELS['image_src'])} AS image_src,
        replace(save_location, 'Local save in ', '') AS save_location,
        category,
        {int_sql('downloaded')} AS downloaded

@@ -11,6 +11,7 @@ from postlens.operators.cleaning_sql import (
     iso_utc_sql,
     sentinel_sql,
 )
+from postlens.schemas import SENTINELS
 
 CLEANED_POSTS_SQL = CLEAN_POSTS_SQL
 CLEANED_GEO_SQL = CLEAN_GEO_SQL
@@ -18,12 +19,12 @@ CLEANED_USERS_SQL = CLEAN_USERS_SQL
 
 POST_ROWS_WITHOUT_SENTINELS_SQL = f"""
 SELECT CAST("index" AS BIGINT) AS "index",
-       {sentinel_sql('title', ['No Title Data Available'])} AS title,
-       {sentinel_sql('description', ['No description available', 'No description available Story format'])} AS description,
-       {sentinel_sql('follower_count', ['User Info Error'])} AS follower_count,
-       {sentinel_sql('poster_name', ['User Info Error'])} AS poster_name,
-       {sentinel_sql('tag_list', ['N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e'])} AS tag_list,
-       {sentinel_sql('image_src', ['Image src error.'])} AS image_src
+       {sentinel_sql('title', SENTINELS['title'])} AS title,
+       {sentinel_sql('description', SENTINELS['description'])} AS description,
+       {sentinel_sql('follower_count', SENTINELS['follower_count'])} AS follower_count,
+       {sentinel_sql('poster_name', SENTINELS['poster_name'])} AS poster_name,
+       {sentinel_sql('tag_list', SENTINELS['tag_list'])} AS tag_list,
+       {sentinel_sql('image_src', SENTINELS['image_src'])} AS image_src
 FROM pin_posts
 """
 

@@ -7,10 +7,11 @@ from postlens.operators.cleaning_sql import (
     age_group_sql,
     follower_count_sql,
 )
+from postlens.schemas import SENTINELS
 
 FOLLOWER_COUNT_REJECT_VALUES_SQL = f"""
 SELECT follower_count AS raw_value, COUNT(*) AS landed_rows FROM pin_posts
-WHERE follower_count IS NOT NULL AND follower_count <> 'User Info Error'
+WHERE follower_count IS NOT NULL AND follower_count <> '{SENTINELS["follower_count"][0]}'
   AND {follower_count_sql('follower_count')} IS NULL
 GROUP BY follower_count
 """
@@ -44,3 +45,40 @@ SELECT p.ind, p.poster_name, p.follower_count, p.category, g.country,
        u.user_name, u.age, {age_group_sql('u.age')} AS age_group, u.date_joined
 FROM posts p LEFT JOIN geo g ON p.ind = g.ind LEFT JOIN users u ON p.ind = u.ind
 """
+
+
+def _profile_sql(table: str, key: str, text_columns, sentinels) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{key}' AS column_name, COUNT(*) AS row_count, "
+        f"COUNT(*) - COUNT(\"{key}\") AS null_count, CAST(0 AS BIGINT) AS empty_count, "
+        f"CAST(0 AS BIGINT) AS sentinel_count FROM {table}"
+    ]
+    for c in text_columns:
+        marks = sentinels.get(c, ())
+        sentinel = (
+            "COUNT(*) FILTER (WHERE \"{c}\" IN ({v}))".format(c=c, v=", ".join(f"'{m}'" for m in marks))
+            if marks
+            else "CAST(0 AS BIGINT)"
+        )
+        parts.append(
+            f"SELECT '{table}', '{c}', COUNT(*), COUNT(*) - COUNT(\"{c}\"), "
+            f"COUNT(*) FILTER (WHERE \"{c}\" = ''), {sentinel} FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+_SENTINELS = SENTINELS
+
+LANDED_COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
+    [
+        _profile_sql(
+            "pin_posts",
+            "index",
+            ["unique_id", "title", "description", "follower_count", "poster_name", "tag_list",
+             "is_image_or_video", "image_src", "save_location", "category", "downloaded"],
+            _SENTINELS,
+        ),
+        _profile_sql("pin_geo", "ind", ["country", "latitude", "longitude", "timestamp"], _SENTINELS),
+        _profile_sql("pin_users", "ind", ["first_name", "last_name", "age", "date_joined"], _SENTINELS),
+    ]
+)

@@ -37,9 +37,10 @@ def land_topic(
 
     The topic partition is ``partition_col`` when given, else the record key
     modulo ``num_partitions`` (never negative).  NULL fields are written as
-    JSON null, not left out.  Rows are hash-distributed by partition and key
-    first, so each task writes into few folders and no folder depends on one
-    task.  Returns the topic folder.
+    JSON null, not left out.  Rows are written from the partitions they are
+    in, each task into at most one file per topic partition: no shuffle, and
+    a key repeated on a large share of the rows cannot pile up in one task.
+    Returns the topic folder.
     """
     schema, key = ENTITIES[entity]
     fields = [f.name for f in schema.fields]
@@ -47,8 +48,7 @@ def land_topic(
     out = df.select(*fields, part.cast("int").alias(PARTITION_FOLDER))
     path = topic_path(root, prefix, entity)
     (
-        out.repartition(PARTITION_FOLDER, key)
-        .write.mode(mode)
+        out.write.mode(mode)
         .option("ignoreNullFields", "false")
         .partitionBy(PARTITION_FOLDER)
         .json(path)

@@ -36,6 +36,7 @@ PAIRS = [
     (reports.orphan_keys_report, reports_sql.KEYS_MISSING_AN_ENTITY_SQL),
     (reports.duplicate_key_report, reports_sql.REPEATED_DELIVERIES_SQL),
     (reports.post_profile_wide, reports_sql.WIDE_POST_PROFILE_SQL),
+    (reports.raw_quality_profile, reports_sql.LANDED_COLUMN_PROFILE_SQL),
 ]
 
 
