@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators.cleaning import clean_posts
+from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.plans import stream_jobs
 from postlens.sources.landed import Landed
 from postlens.streaming.ingest import dedup_within_watermark, first_seen_rows, start_append, start_ingest, wait
@@ -47,16 +47,28 @@ def test_restart_keeps_first_values_and_one_null_row(spark):
     assert spark.read.parquet(table).count() == 3 and third.keys() == second.keys()
 
 
-def test_ingest_equals_batch_cleaning(spark):
+def _hashable(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
+@pytest.mark.parametrize(
+    "entity,job,cleaner",
+    [
+        ("pin", stream_jobs.stream_ingest_posts, clean_posts),
+        ("geo", stream_jobs.stream_ingest_geo, clean_geo),
+        ("user", stream_jobs.stream_ingest_users, clean_users),
+    ],
+)
+def test_ingest_equals_batch_cleaning(spark, entity, job, cleaner):
     d = tables_dir("sf0.01")
-    streamed = stream_jobs.stream_ingest_posts(spark, d).collect()
-    decoded = decode_records(records_of(Landed(spark, d).records, "pin"), "pin")
+    streamed = job(spark, d).collect()
+    decoded = decode_records(records_of(Landed(spark, d).records, entity), entity)
     options = defaultdict(set)
-    for r in clean_posts(decoded, dedup=False).collect():
-        options[r.ind].add(tuple(r))
+    for r in cleaner(decoded, dedup=False).collect():
+        options[r.ind].add(_hashable(r))
     keys = [r.ind for r in streamed]
     assert len(keys) == len(set(keys)) and set(keys) == set(options)
-    assert all(tuple(r) in options[r.ind] for r in streamed)
+    assert all(_hashable(r) in options[r.ind] for r in streamed)
 
 
 def test_first_seen_emits_each_key_once(spark):
