@@ -26,12 +26,30 @@ CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
 DEFAULT_WAIT_SECONDS = 900
 
 
-def cleaned_stream(records: DataFrame, entity: str, stream_name: str | None = None, drop_invalid: bool = False):
-    """Decoded, deduplicated and cleaned rows of one entity's stream."""
-    rows = decode_records(records_of(records, entity, stream_name), entity)
+def cleaned_stream(
+    records: DataFrame,
+    entity: str,
+    stream_name: str | None = None,
+    drop_invalid: bool = False,
+    dedup_horizon: str | None = None,
+):
+    """Decoded, deduplicated and cleaned rows of one entity's stream.
+
+    By default every key is remembered forever (exact, unbounded state).
+    With ``dedup_horizon`` (e.g. ``"2 hours"``) the dedup state is bounded by
+    a watermark on arrival time instead, and a repeat arriving later than the
+    horizon is appended again.
+    """
+    key = ENTITIES[entity][1]
+    if dedup_horizon is None:
+        rows = decode_records(records_of(records, entity, stream_name), entity)
+        if drop_invalid:
+            rows = rows.where(F.col(key).isNotNull())
+        return CLEANERS[entity](rows)
+    rows = dedup_within_watermark(records, entity, dedup_horizon, stream_name)
     if drop_invalid:
-        rows = rows.where(F.col(ENTITIES[entity][1]).isNotNull())
-    return CLEANERS[entity](rows)
+        rows = rows.where(F.col(key).isNotNull())
+    return CLEANERS[entity](rows.drop("arrival_time"), dedup=False)
 
 
 def first_seen_rows(records: DataFrame, entity: str, stream_name: str | None = None) -> DataFrame:
@@ -93,10 +111,11 @@ def start_ingest(
     stream_name: str | None = None,
     drop_invalid: bool = False,
     available_now: bool = True,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest query of one entity: table ``<root>/<table_name>``, checkpoint beside it."""
     return start_append(
-        cleaned_stream(records, entity, stream_name, drop_invalid),
+        cleaned_stream(records, entity, stream_name, drop_invalid, dedup_horizon),
         os.path.join(root, table_name),
         os.path.join(root, "_checkpoints", table_name),
         f"query_{table_name}",

@@ -73,3 +73,13 @@ def test_category_counts_by_age_group_null_category_zero(spark, edge):
     got = dict(((a, c), n) for a, c, n in questions.category_counts_by_age_group(spark, edge).collect())
     assert got[("Unknown", None)] == 0
     assert got[("18-24", "art")] == 2
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_years_are_utc_whatever_the_session_zone(spark, edge, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert rows(questions.top_category_by_year(spark, edge)) == [(2018, "art", 2), (2022, "travel", 1)]
+        assert rows(questions.users_joined_by_year(spark, edge)) == [(2015, 2), (2016, 3), (2020, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -194,3 +194,12 @@ def test_top_posters_rank_with_ties(spark, windowed):
         best[r.window_start] = max(best[r.window_start], r.post_count)
     assert all(r.post_count == best[r.window_start] and r.poster_rank == 1 for r in ranked)
     assert {r.window_start for r in ranked} == set(best)
+
+
+def test_bounded_ingest_keeps_each_key_once_within_the_horizon(spark):
+    d = tables_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="postlens-bounded-")
+    wait(start_ingest(stream_jobs.record_stream(spark, d), "geo", root, "geo_table", dedup_horizon="30 days"))
+    got = [r.ind for r in spark.read.parquet(os.path.join(root, "geo_table")).collect()]
+    decoded = decode_records(records_of(Landed(spark, d).records, "geo"), "geo")
+    assert len(got) == len(set(got)) and set(got) == {r.ind for r in decoded.select("ind").distinct().collect()}
