@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.plans import stream_jobs
 from postlens.sources.landed import Landed
-from postlens.streaming.ingest import dedup_within_watermark, first_seen_rows, start_append, start_ingest, wait
+from postlens.streaming.ingest import dedup_within_watermark, start_append, start_ingest, wait
 from postlens.streaming.monitor import arrival_counts, load_batches, quarantine_paths, split_malformed, start_quarantine
 from postlens.streaming.popularity import poster_popularity, top_posters
 from postlens.streaming.records import decode_records, read_record_stream, records_of
