@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,81 +30,119 @@ REMEMBERED_PIECES = 400_000
 _NO_PAIR = 1 << 62
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """Token bytes and their ranks from lines of base64 text and a number."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
+def _read(path: str) -> bytes:
     with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
-
-def merge_pieces(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one split-pattern match."""
-    n = len(piece)
-    width = 1 << max(1, (n - 1).bit_length())
-    parts: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-    after = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-    # A key is rank * width + position: the least key is the leftmost pair of the lowest rank.
-    tree = [_NO_PAIR] * (2 * width)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            tree[width + i] = rank * width + i
-    for i in range(width - 1, 0, -1):
-        left, right = tree[2 * i], tree[2 * i + 1]
-        tree[i] = left if left < right else right
-
-    def put(i: int, key: int) -> None:
-        i += width
-        tree[i] = key
-        while i > 1:
-            other = tree[i ^ 1]
-            if other < key:
-                key = other
-            i >>= 1
-            if tree[i] == key:
-                return
-            tree[i] = key
-
-    while tree[1] != _NO_PAIR:
-        i = tree[1] % width
-        j = after[i]
-        joined = parts[i] = parts[i] + parts[j]
-        parts[j] = None
-        k = after[i] = after[j]
-        put(j, _NO_PAIR)
-        if k < n:
-            before[k] = i
-            rank = ranks.get(joined + parts[k])
-            put(i, _NO_PAIR if rank is None else rank * width + i)
-        else:
-            put(i, _NO_PAIR)
-        h = before[i]
-        if h >= 0:
-            rank = ranks.get(parts[h] + joined)
-            put(h, _NO_PAIR if rank is None else rank * width + h)
-    return [ranks[p] for p in parts if p is not None]
+        return f.read()
+
+
+class PieceMerger:
+    """Merges many split-pattern matches side by side, one merge of each at a time."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
+        pairs = [
+            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        ]
+        self.pairs, self.joined = np.array(sorted(pairs), np.int64).T.copy()
+
+    def _keys(self, left: np.ndarray, right: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
+        """rank * width + position of each pair: the least key is the leftmost pair of the lowest rank."""
+        pair = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == pair, self.joined[found] * width + at, _NO_PAIR)
+
+    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of every piece."""
+        out: list = [()] * len(pieces)
+        by_width: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            by_width.setdefault(1 << max(1, (len(piece) - 1).bit_length()), []).append(i)
+        for width, group in by_width.items():
+            for first in range(0, len(group), step := max(1, (1 << 19) // width)):
+                part = group[first : first + step]
+                for i, ids in zip(part, self._merge([pieces[i] for i in part], width)):
+                    out[i] = ids
+        return out
+
+    def _merge(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+        rows, place = np.arange(len(pieces)), np.arange(width)
+        n = np.fromiter(map(len, pieces), np.int64, len(pieces))[:, None]
+        ids = np.full((len(pieces), width), -1)
+        ids[place < n] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        after = np.where(place < n - 1, place + 1, width) + 0 * n
+        before = np.tile(place - 1, (len(pieces), 1))
+        tree = np.full((len(pieces), 2 * width), _NO_PAIR)
+        tree[:, width:-1] = np.where(place[:-1] < n - 1, self._keys(ids[:, :-1], ids[:, 1:], width, place[:-1]), _NO_PAIR)
+        level = width
+        while level > 1:
+            tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
+            level //= 2
+        ids, after, before, tree = (x.reshape(-1) for x in (ids, after, before, tree))
+
+        def put(rows: np.ndarray, at: np.ndarray, keys: np.ndarray | int) -> None:
+            base, node = rows * (2 * width), at + width
+            tree[base + node] = keys
+            while node[0] > 1:
+                node = node >> 1
+                low = base + 2 * node
+                tree[base + node] = np.minimum(tree[low], tree[low + 1])
+
+        while len(rows := rows[tree[rows * (2 * width) + 1] != _NO_PAIR]):
+            rank, i = np.divmod(tree[rows * (2 * width) + 1], width)
+            base = rows * width
+            j = after[base + i]
+            k = after[base + j]
+            h = before[base + i]
+            ids[base + i], ids[base + j], after[base + i] = rank, -1, k
+            put(rows, j, _NO_PAIR)
+            inner = k < width
+            keys = np.full(len(rows), _NO_PAIR)
+            before[(base + k)[inner]] = i[inner]
+            keys[inner] = self._keys(rank[inner], ids[(base + k)[inner]], width, i[inner])
+            put(rows, i, keys)
+            if len(inner := np.flatnonzero(h >= 0)):
+                h = h[inner]
+                put(rows[inner], h, self._keys(ids[base[inner] + h], rank[inner], width, h))
+        flat = ids[ids >= 0].tolist()
+        ends = np.cumsum((ids.reshape(-1, width) >= 0).sum(1)).tolist()
+        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 class ByteEncoder:
     """Encodes texts; equal matches are merged once as long as they are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks = ranks
+        self.ranks, self.merger = ranks, PieceMerger(ranks)
         self.split = regex.compile(pattern).findall
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        pieces = self.split(text)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        split = [self.split(t) for t in texts]
+        pieces = set().union(*split)
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
         known = self.known
-        new = {p for p in set(pieces) if p not in known}
-        if len(known) + len(new) > REMEMBERED_PIECES:
-            known.clear()
-            new = set(pieces)
-        for p in new:
-            raw = p.encode("utf-8")
-            whole = self.ranks.get(raw)
-            known[p] = tuple(merge_pieces(raw, self.ranks)) if whole is None else (whole,)
-        return [i for p in pieces for i in known[p]]
+        new = [p for p in pieces if p not in known]
+        raw = [p.encode("utf-8") for p in new]
+        whole = list(map(self.ranks.get, raw))
+        known.update((p, (i,)) for p, i in zip(new, whole) if i is not None)
+        parts = [k for k, i in enumerate(whole) if i is None]
+        known.update(zip([new[k] for k in parts], self.merger.merge([raw[k] for k in parts])))
+        return [[i for p in own for i in known[p]] for own in split]
+
+
+@cache
+def _encoder(rank_lines: bytes) -> ByteEncoder:
+    """One encoder for all tasks of a worker process."""
+    return ByteEncoder(parse_ranks(rank_lines))
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text", output: str = "ids") -> DataFrame:
@@ -113,15 +153,15 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text", out
     repeated rows and NULLs elsewhere change nothing, and an empty table gives
     an empty one.  A column already named as ``output`` is replaced.
     """
-    ranks = read_ranks(rank_file)
+    ranks = _read(rank_file)
     kept = docs.drop(text_column, output)
     keep = kept.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteEncoder(ranks)
+        encoder = _encoder(ranks)
         for batch in slices(batches, text_column):
-            texts = batch.column(text_column).to_pylist()
-            ids = pa.array([encoder.encode(t or "") for t in texts], pa.list_(pa.int32()))
+            texts = [t or "" for t in batch.column(text_column).to_pylist()]
+            ids = pa.array(encoder.encode(texts), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [ids], [*keep, output])
 
     return docs.mapInArrow(encode, StructType([*kept.schema, StructField(output, ArrayType(IntegerType()))]))
@@ -132,7 +172,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_column: str = "ids", output:
 
     An id that the rank file lacks is an error.
     """
-    tokens = {rank: token for token, rank in read_ranks(rank_file).items()}
+    tokens = {rank: token for token, rank in parse_ranks(_read(rank_file)).items()}
     columns = docs.drop(output)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

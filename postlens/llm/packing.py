@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame
 from postlens.llm.words import slices, words_of
 
 #: Encoded words remembered by a task before it starts again.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+
+#: A word of its own to any such tokenizer, and hardly ever in a text.
+_MARK = "\x01"
 
 PIECES = (
     "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -41,6 +45,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[int, bytes] = {}
+        self.mark_id = self.tokenizer.encode(_MARK, add_special_tokens=False).ids[-1]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of every word; they go to the tokenizer as one text with marks between them."""
+        if any(_MARK in w for w in words):
+            return [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+        out = []
+        for i in range(0, len(words), 200):
+            text = f" {_MARK} ".join([*words[i : i + 200], ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+            raw = ids.tobytes()
+            out += [raw[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)]
+        return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the n + 1 offsets of the texts."""
@@ -50,8 +68,9 @@ class WordEncoder:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = [i for i, k in enumerate(keys) if k not in self.known]
-        found = self.tokenizer.encode_batch_fast([words.word(at[i]) for i in new], add_special_tokens=False)
-        self.known.update((keys[i], np.array(e.ids, "<u4").tobytes()) for i, e in zip(new, found))
+        starts, ends, raw = words.starts[at[new]].tolist(), words.ends[at[new]].tolist(), words.data.tobytes()
+        found = self.encode_words([raw[a:b].decode("utf-8") for a, b in zip(starts, ends)])
+        self.known.update(zip([keys[i] for i in new], found))
         coded = [self.known[k] for k in keys]
         flat = np.frombuffer(b"".join(coded), "<u4")
         n = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
@@ -62,6 +81,12 @@ class WordEncoder:
         return ids, ends[words.first]
 
 
+@cache
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(definition)
+
+
 def piece_lengths(n: int, capacity: int) -> list[int]:
     """Cut n tokens into pieces that fill their class's share of a sequence but for capacity / 128 tokens."""
     out = [capacity] * (n // capacity)
@@ -140,7 +165,7 @@ def pack_documents(
     names = [id_column, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = _encoder(definition)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 40)
         kinds = None
 
