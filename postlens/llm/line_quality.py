@@ -107,24 +107,26 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     MIN_WORDS words without its boilerplate lines.  Blank and NULL texts are
     rejected, repeated rows judged alike, and an empty table gives no rows.
     """
-    shared = shared_lines(docs, id_column, text_column, host_column)
-    own = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    counts = add_text_counts(own, F.col("text")).withColumn("text", F.xxhash64("text"))
-    return _judged(counts, shared, F.col("d.text")).drop("text", "lines")
+    return _judged(docs, id_column, text_column, host_column).drop("text", "lines")
 
 
 def keep_good_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> DataFrame:
     """The documents that are kept, with all their columns and without their boilerplate lines."""
-    shared = shared_lines(docs, id_column, text_column, host_column)
-    judged = docs.withColumn("doc_id", F.col(id_column)).withColumn("_text", text_of(text_column))
-    judged = _judged(add_text_counts(judged, F.col("_text")), shared, F.xxhash64("_text")).where("kept")
-    rest = F.filter(F.split("_text", "\n", -1), lambda x: ~F.array_contains("lines", F.xxhash64(normalised(x))))
-    text = F.when(F.col("lines").isNull(), F.col(text_column)).otherwise(F.array_join(rest, "\n"))
-    return judged.withColumn(text_column, text).select(*docs.columns)
+    # Stored first: a filter on the verdict would otherwise be worked out again inside the counts.
+    judged = checkpointed(_judged(docs, id_column, text_column, host_column).select("doc_id", "text", "lines", "kept"))
+    same = F.col(f"d.{id_column}").eqNullSafe(F.col("j.doc_id")) & (F.xxhash64(text_of(f"d.{text_column}")) == F.col("j.text"))
+    found = docs.alias("d").join(judged.where("kept").distinct().alias("j"), same)
+    text = F.col(f"d.{text_column}")
+    rest = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains("j.lines", F.xxhash64(normalised(x))))
+    text = F.when(F.col("j.lines").isNull(), text).otherwise(F.array_join(rest, "\n")).alias(text_column)
+    return found.select(*[text if c == text_column else F.col(f"d.`{c}`") for c in docs.columns])
 
 
-def _judged(counts: DataFrame, shared: DataFrame, text_hash: Column) -> DataFrame:
-    same = F.col("d.doc_id").eqNullSafe(F.col("s.id")) & (text_hash == F.col("s.text"))
+def _judged(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
+    shared = shared_lines(docs, id_column, text_column, host_column)
+    own = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
+    counts = add_text_counts(own, F.col("text")).withColumn("text", F.xxhash64("text"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.id")) & (F.col("d.text") == F.col("s.text"))
     out = counts.alias("d").join(shared.alias("s"), same, "left")
     out = out.select("d.*", "s.lines", F.coalesce("s.words", F.lit(0)).alias("shared_words"))
     return out.withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("shared_words") >= MIN_WORDS))

@@ -86,8 +86,28 @@ class Words:
     hashes: np.ndarray
     first: np.ndarray  #: n_texts + 1 positions into the words
 
-    def word(self, i: int) -> str:
-        return self.data[self.starts[i] : self.ends[i]].tobytes().decode("utf-8")
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The named words as strings."""
+        starts, n = self.starts[which], self.ends[which] - self.starts[which]
+        ends = np.cumsum(n)
+        data = self.data[np.repeat(starts - ends + n, n) + np.arange(n.sum())]
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(n), pa.py_buffer(offsets), pa.py_buffer(data))
+
+
+def running_hashes(data: np.ndarray) -> np.ndarray:
+    """n + 1 sums from which ``between`` takes the hash of any byte range."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODE[data] * _power_table(_BASE, len(data))[: len(data)], out=total[1:])
+    return total
+
+
+def between(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they lie."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    inverse = _power_table(_INVERSE, len(total))
+    return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def words_of(texts: pa.Array, lower: bool = True) -> Words:
@@ -95,7 +115,6 @@ def words_of(texts: pa.Array, lower: bool = True) -> Words:
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    n = len(data)
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -106,8 +125,5 @@ def words_of(texts: pa.Array, lower: bool = True) -> Words:
     last = at[1:][at[:-1] < at[1:]] - 1
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * _power_table(_BASE, n)[:n], out=total[1:])
-    hashes = (total[ends] - total[starts]) * _power_table(_INVERSE, n)[starts] if len(starts) else np.zeros(0, np.uint64)
-    hashes = mixed(hashes + (ends - starts).astype(np.uint64))
+    hashes = between(running_hashes(data), starts, ends)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, at, "left"))
