@@ -27,12 +27,13 @@ from postlens.session import work_dir
 
 GRAM = 5
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
+MANY = 255
 FANOUT = 16
 
 #: Shingles in many sets come last in the order.  They are found in a sample of so many documents.
-SAMPLE_DOCUMENTS = 10_000
-SAMPLE_FREQUENT = 5
+SAMPLE_DOCUMENTS = 4_000
+SAMPLE_FREQUENT = 3
 
 #: Sets with one shingle are searched in blocks of at most so many.
 BLOCK = 4096
@@ -65,8 +66,15 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _counts(shingles: np.ndarray) -> bytes:
-    """The set as a point: how many of its shingles fall in each group."""
-    return np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+    """The set as a point: how many of its shingles fall in each group, MANY standing for any greater count."""
+    counts = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, MANY).astype(np.uint8).tobytes()
+
+
+def most_common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What the sets or boxes of each row of points can have in common at most."""
+    least = np.minimum(a, b)
+    return least.sum(1, dtype=np.int64) + np.where((least == MANY).any(1), 1 << 40, 0)
 
 
 class RTreeForest:
@@ -108,13 +116,13 @@ class RTreeForest:
     @staticmethod
     def _may(points, sizes, query, upper, least, most, node, percent) -> np.ndarray:
         size = sizes[query]
-        common = np.minimum(points[query], upper[node]).sum(1, dtype=np.int64)
+        common = most_common(points[query], upper[node])
         other = np.maximum(least[node], -(-percent * size // 100))
         return (percent * least[node] <= 100 * size) & (percent * size <= 100 * most[node]) & ((100 + percent) * common >= percent * (size + other))
 
 
 def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, GROUPS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, GROUPS)
 
 
 class JaccardJoin:
@@ -197,7 +205,7 @@ class JaccardJoin:
             for batch in batches:
                 if batch.num_rows:
                     n = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
-                    common = np.minimum(_points(batch.column("point_a")), _points(batch.column("point_b"))).sum(1, dtype=np.int64)
+                    common = most_common(_points(batch.column("point_a")), _points(batch.column("point_b")))
                     may = pa.array((100 + percent) * common >= percent * (n[0] + n[1]))
                     yield batch.select(["first_id_a", "first_id_b"]).filter(may)
 
@@ -252,7 +260,7 @@ class JaccardJoin:
         every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
         index = rows.select("key", "set_id", "n", "component", F.lit(False).alias("asks"), of("n_rows").alias("block"), F.explode(every("n_queries")).alias("asking"))
         asking = rows.where("component != largest").select("key", "set_id", "n", "component", F.lit(True).alias("asks"), F.explode(every("n_rows")).alias("block"), of("n_queries").alias("asking"))
-        dealt = index.union(asking).withColumn("tree", F.xxhash64("key", "block", "asking")).join(label.select("set_id", "point"), "set_id")
+        dealt = index.union(asking).select("set_id", "n", "component", "asks", F.xxhash64("key", "block", "asking").alias("tree")).join(label.select("set_id", "point"), "set_id")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
