@@ -15,14 +15,14 @@ INT_MAX = 2_147_483_647
 
 # Follower counts: digits, an optional decimal fraction and an optional
 # thousands (k) or millions (M) suffix, after trimming surrounding spaces.
-_FOLLOWER_PATTERN = r"^[0-9]+(\.[0-9]+)?[kM]?$"
+_FOLLOWER_PATTERN = r"^[0-9]+(\.[0-9]+)?[kM]?\z"
 # Integer part without leading zeros (one zero is kept for "0").
 _INTEGER_PART = r"^0*([0-9]+)"
 _FRACTION_PART = r"\.([0-9]+)"
 # An integer in text, optionally signed and padded with spaces.
-_INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-# A plain decimal number in text, optionally signed and padded with spaces.
-_DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+_INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+# A decimal number in text, optionally signed, with an exponent and padded with spaces.
+_DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -67,7 +67,7 @@ def parse_int(c: ColumnOrName) -> Column:
 
 
 def parse_decimal(c: ColumnOrName) -> Column:
-    """A plain decimal number in text as a double; NULL when the text is not one."""
+    """A decimal number in text as a double; NULL when the text is not one."""
     c = _col(c)
     return F.when(c.rlike(_DECIMAL_PATTERN), F.trim(c).try_cast("double"))
 

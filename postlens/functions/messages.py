@@ -23,7 +23,9 @@ def decode_payload(data, schema: T.StructType) -> Column:
     while the readable fields keep their values.
     """
     text = _col(data).cast("string")
-    parsed = F.from_json(text, schema)
+    # As the one element of an array: whatever follows the object is then an error or another element.
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return F.when(F.is_valid_utf8(text) & parsed.isNotNull(), parsed).otherwise(nulls)
 

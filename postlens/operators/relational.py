@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from postlens.session import checkpointed
 
 # Accuracy of the approximate-median sketch: the rank error is at most
-# n / accuracy, the default of Spark's percentile_approx.
-DEFAULT_MEDIAN_ACCURACY = 10_000
+# n / accuracy.
+DEFAULT_MEDIAN_ACCURACY = 100_000
 
 # Radix split used by the exact median: values are first counted per bucket
 # of their high bits, then inside the chosen bucket per value, so no window
@@ -92,8 +92,9 @@ def exact_lower_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
     group_cols = list(group_cols)
     value = F.col(value_col)
     # One aggregate of the input feeds every later step (NULL values included,
-    # so groups with no value are still seen); Spark reuses its shuffle.
-    pairs = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__n"))
+    # so groups with no value are still seen).  It is stored, so the input is
+    # read once.
+    pairs = checkpointed(df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__n")))
     counts = pairs.where(value.isNotNull()).withColumn("__hi", F.shiftright(value, _RADIX_BITS))
     by_group = Window.partitionBy(*group_cols)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.operators.relational import with_key_rank
+from postlens.session import checkpointed
 
 
 def draw_positions(spark, seed: int, draws: int, population: int) -> DataFrame:
@@ -28,13 +29,12 @@ def sample_keys(posts: DataFrame, seed: int = 100, draws: int = 10) -> DataFrame
     """``draw_number, ind`` for each draw; keys repeat when draws collide."""
     spark = posts.sparkSession
     keys = posts.select(F.col("index").alias("ind")).distinct()
-    population = keys.count()
-    if population == 0:
-        return spark.createDataFrame([], "draw_number bigint, ind bigint")
     ranked = with_key_rank(keys, "ind", "position")
+    population = ranked.agg(F.max("position")).first()[0]
+    if population is None:
+        return spark.createDataFrame([], "draw_number bigint, ind bigint")
     picks = draw_positions(spark, seed, draws, population)
-    # ``draws`` rows: a bound set by the caller.
-    return ranked.join(F.broadcast(picks), "position").select("draw_number", "ind")
+    return checkpointed(ranked.join(picks, "position").select("draw_number", "ind"))
 
 
 def aligned_sample(posts: DataFrame, geo: DataFrame, users: DataFrame, seed: int = 100, draws: int = 10) -> DataFrame:
@@ -47,7 +47,7 @@ def aligned_sample(posts: DataFrame, geo: DataFrame, users: DataFrame, seed: int
     keys = picks.select("ind").distinct()
 
     def only_drawn(df: DataFrame, key: str) -> DataFrame:
-        return df.join(F.broadcast(keys.withColumnRenamed("ind", key)), key, "left_semi")
+        return df.join(keys.withColumnRenamed("ind", key), key, "left_semi")
 
     p = clean_posts(only_drawn(posts, "index")).select("ind", "poster_name")
     g = clean_geo(only_drawn(geo, "ind")).select("ind", "country")

@@ -74,8 +74,7 @@ def post_offset_slice(spark: SparkSession, tables_dir: str, offset: int = 0, cou
     """
     posts = Landed(spark, tables_dir).posts
     keys = offset_slice(posts.select("index").distinct(), "index", offset, count)
-    # At most ``count`` keys: a bound set by the caller.
-    chosen = posts.join(F.broadcast(keys), "index", "left_semi")
+    chosen = posts.join(keys, "index", "left_semi")
     return clean_posts(chosen)
 
 

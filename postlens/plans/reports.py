@@ -93,12 +93,14 @@ def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Keys landed more than once: ``copies`` rows, ``versions`` distinct rows (NULL equals NULL).
 
-    Grouping by the whole row first combines identical copies map-side, so a
-    key repeated on a large share of the rows still reaches the shuffle as a
-    few rows per task.
+    Rows are compared by a digest, so no text is shuffled.  Grouping by key and
+    digest first combines identical copies map-side, so a key repeated on a
+    large share of the rows still reaches the shuffle as a few rows per task.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
-    per_key = versions.groupBy(F.col(key).alias("ind")).agg(
+    row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    digests = df.select(F.col(key).alias("ind"), F.sha2(row, 256).alias("__row"))
+    versions = digests.groupBy("ind", "__row").agg(F.count(F.lit(1)).alias("__copies"))
+    per_key = versions.groupBy("ind").agg(
         F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions")
     )
     return per_key.where(F.col("copies") > 1).select(

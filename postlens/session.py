@@ -37,13 +37,19 @@ def build_session(app_name: str = "postlens", master: str | None = None, conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a private one is set only when none is named."""
+    """The session's shared checkpoint folder.
+
+    In a local session without one a private folder is set; on a cluster that
+    is an error, since executors don't see each other's folders.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         named = tempfile.mkdtemp(prefix="postlens-checkpoints-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir()

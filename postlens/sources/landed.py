@@ -24,8 +24,8 @@ def read_stream_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_records_glob(root: str) -> str:
-    """Glob matching the stream record files under ``root``, usable as a file stream source."""
-    return os.path.join(root, f"{STREAM_RECORDS_TABLE}*.parquet")
+    """Glob matching the stream record table under ``root`` and no other, usable as a file stream source."""
+    return os.path.join(root, f"{STREAM_RECORDS_TABLE}[.]parquet")
 
 
 class Landed:

@@ -2,8 +2,7 @@
 
 Tables are Parquet folders addressed by path.  Whole-table writes replace
 the earlier contents, so rerunning a job after a failure leaves the same
-table.  Incremental merges write each batch into its own partition, so a
-retried merge replaces only its own partial output.
+table.  Incremental merges only ever append.
 """
 
 from __future__ import annotations
@@ -27,31 +26,28 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
-def _stored_rows(spark: SparkSession, path: str, schema) -> DataFrame:
+def _stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows merged so far; none if nothing is stored at ``path`` yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], StructType(list(schema.fields)).add(MERGE_BATCH, "string"))
+        return spark.read.schema(StructType(list(schema.fields)).add(MERGE_BATCH, "string")).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def merge_new_keys(spark: SparkSession, path: str, batch: DataFrame, batch_id: str, key: str = "ind") -> DataFrame:
-    """Insert the rows of ``batch`` whose ``key`` is not yet stored; stored keys keep their values.
+    """Insert the rows of ``batch`` whose ``key`` is not yet stored; stored rows are never touched.
 
-    The new rows go into partition ``merge_batch=<batch_id>`` with dynamic
-    partition overwrite: merging the same batch again finds no new keys
-    outside its own partition and rewrites it with the same rows, and a retry
-    after a failed attempt replaces that attempt's partial files.  The anti
+    New rows are appended under ``merge_batch=<batch_id>``, which only tells
+    where they came from: an id may be used again.  Merging a batch again, or
+    after an attempt that stored a part of it, adds what is missing.  The anti
     join shuffles both sides on the key; nothing is broadcast, since both
     grow with the data.  Returns the stored table without the batch column.
     """
-    stored = _stored_rows(spark, path, batch.schema).where(F.col(MERGE_BATCH) != F.lit(batch_id))
+    stored = _stored_rows(spark, path, batch.schema)
     fresh = batch.join(stored.select(key), key, "left_anti").withColumn(MERGE_BATCH, F.lit(batch_id))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MERGE_BATCH)
-        .parquet(path)
-    )
+    fresh.write.mode("append").partitionBy(MERGE_BATCH).parquet(path)
     return load_merged(spark, path)
 
 

@@ -11,6 +11,7 @@ arrives.  The state is unbounded by design (every key is remembered); use
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ from postlens.streaming.records import decode_records, records_of
 
 CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
 
-# Upper bound on how long a caller waits for a drained stream, in seconds.
-DEFAULT_WAIT_SECONDS = 900
-
 
 def cleaned_stream(
     records: DataFrame,
@@ -93,14 +91,25 @@ def start_append(
     return writer.start()
 
 
-def wait(query: StreamingQuery, timeout: int = DEFAULT_WAIT_SECONDS) -> None:
-    """Wait (bounded) for an available-now query to drain; re-raise its failure."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not drain within {timeout}s")
-    if query.exception() is not None:
-        raise query.exception()
+def wait(query: StreamingQuery) -> None:
+    """Wait for an available-now query to drain, however long that takes; its failure is raised."""
+    query.awaitTermination()
+
+
+def wait_for_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until every query has ended; the first failure stops the others and is raised."""
+    queries = list(queries)
+    try:
+        while active := [q for q in queries if q.isActive]:
+            active[0].awaitTermination(10)
+            for query in queries:
+                if query.exception() is not None:
+                    raise query.exception()
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def start_ingest(
@@ -112,6 +121,7 @@ def start_ingest(
     drop_invalid: bool = False,
     available_now: bool = True,
     dedup_horizon: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start the ingest query of one entity: table ``<root>/<table_name>``, checkpoint beside it."""
     return start_append(
@@ -120,6 +130,7 @@ def start_ingest(
         os.path.join(root, "_checkpoints", table_name),
         f"query_{table_name}",
         available_now,
+        fmt,
     )
 
 

@@ -16,6 +16,10 @@ from postlens.streaming.records import payload_key
 RECORD_COLUMNS = ("stream_name", "shard_id", "sequence_number", "arrival_time", "data")
 BATCH_COLUMN = "batch_id"
 
+# How late a record may be and still count.  Windows stay open for as long,
+# so a source read from several shards or files loses none of its backlog.
+LATENESS = "35 days"
+
 
 def with_malformed_flag(records: DataFrame, stream_to_entity: dict[str, str] | None = None) -> DataFrame:
     """Adds ``malformed``: the payload does not decode to a row with a non-NULL key."""
@@ -23,12 +27,13 @@ def with_malformed_flag(records: DataFrame, stream_to_entity: dict[str, str] | N
 
 
 def arrival_counts(
-    records: DataFrame, streams=tuple(STREAM_NAMES.values()), window: str = "1 minute", delay: str = "0 seconds"
+    records: DataFrame, streams=tuple(STREAM_NAMES.values()), window: str = "1 minute", delay: str = LATENESS
 ) -> DataFrame:
     """Records and malformed records per stream per arrival-time window.
 
-    With ``delay`` 0 a window is final once a later record of the monitored
-    streams arrives; windows are appended once final.
+    A window is final, and appended, once a record arrives ``delay`` after its
+    end.  Records later than that are not counted: a shorter ``delay`` suits
+    sources that deliver in arrival order only.
     """
     flagged = with_malformed_flag(records.withWatermark("arrival_time", delay))
     return (
@@ -59,7 +64,10 @@ def start_quarantine(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bad, good = split_malformed(batch)
+        # Decoded once for both writes.
+        flagged = with_malformed_flag(batch).persist()
+        bad = flagged.where("malformed").select(*RECORD_COLUMNS)
+        good = flagged.where(~F.col("malformed")).drop("malformed")
         for part, path in ((bad, quarantine_path), (good, passed_path)):
             (
                 part.withColumn(BATCH_COLUMN, F.lit(batch_id))
@@ -68,6 +76,7 @@ def start_quarantine(
                 .partitionBy(BATCH_COLUMN)
                 .parquet(path)
             )
+        flagged.unpersist()
 
     writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.queryName("query_quarantine")
@@ -86,7 +95,9 @@ def load_batches(spark, path: str, schema: StructType = QUARANTINE_SCHEMA) -> Da
     """
     try:
         return spark.read.schema(StructType(list(schema.fields)).add(BATCH_COLUMN, "long")).parquet(path).drop(BATCH_COLUMN)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

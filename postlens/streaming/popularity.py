@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from postlens.operators.cleaning import clean_posts
 from postlens.operators.relational import top_rows_with_ties
+from postlens.streaming.monitor import LATENESS
 from postlens.streaming.records import decode_records, records_of
 
 
-def poster_popularity(records: DataFrame, window: str = "1 hour", delay: str = "0 seconds") -> DataFrame:
+def poster_popularity(records: DataFrame, window: str = "1 hour", delay: str = LATENESS) -> DataFrame:
     """Posts and top follower count per (arrival window, poster_name); works on static or streaming records."""
     posts = decode_records(
         records_of(records.withWatermark("arrival_time", delay), "pin"), "pin", keep=("arrival_time",)

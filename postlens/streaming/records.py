@@ -25,15 +25,18 @@ def read_record_stream(
     return reader.load(path)
 
 
-def read_kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:
+def read_kafka_record_stream(spark: SparkSession, bootstrap_servers: str, topics: str, max_records: int | None = None) -> DataFrame:
     """Stream of records from Kafka topics, from the earliest offset, in the record layout.
 
     Needs the Kafka connector on the classpath.  The topic name plays the
     stream name, the Kafka partition the shard and the offset the sequence
-    number.
+    number.  ``max_records`` paces the reading of a backlog; nothing is skipped.
     """
+    reader = spark.readStream.format("kafka")
+    if max_records:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_records))
     raw = (
-        spark.readStream.format("kafka")
+        reader
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topics)
         .option("startingOffsets", "earliest")

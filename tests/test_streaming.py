@@ -153,7 +153,7 @@ def windowed(spark):
     for name, build in (("counts", arrival_counts), ("popularity", poster_popularity)):
         stream = read_record_stream(spark, source, max_files_per_trigger=1)
         path = os.path.join(root, name)
-        wait(start_append(build(stream), path, os.path.join(root, f"ck_{name}"), f"windows_{name}"))
+        wait(start_append(build(stream, delay="1 hour"), path, os.path.join(root, f"ck_{name}"), f"windows_{name}"))
         out[name] = spark.read.parquet(path).where(F.col("window_start") <= F.lit(last))
     return d, out
 
