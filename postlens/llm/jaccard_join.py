@@ -166,7 +166,7 @@ class JaccardJoin:
         return self._stored(self.docs.mapInArrow(summarise, f"doc_id {id_type}, n bigint, set_id bigint, point binary"), "shingle-summaries")
 
     def shared_keys(self) -> DataFrame:
-        """key, set_id and n for the first shingles of every set that another set has among its first, too."""
+        """key, set_id, n and the key's place in the set for the first shingles of every set that another set has among its first, too."""
         gram, percent, frequent = self.gram, self.percent, self.frequent_shingles()
 
         def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +184,16 @@ class JaccardJoin:
                     sizes.append(len(s))
                 if keys:
                     n = [len(k) for k in keys]
-                    columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.int64), n), np.repeat(np.array(sizes, np.int32), n)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set_id", "n"])
+                    columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(ids, np.int64), n), np.repeat(np.array(sizes, np.int32), n), np.concatenate([np.arange(k, dtype=np.int32) for k in n])]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "set_id", "n", "place"])
 
-        entries = self.docs.mapInArrow(first_shingles, "key bigint, set_id bigint, n int")
+        entries = self.docs.mapInArrow(first_shingles, "key bigint, set_id bigint, n int, place int")
         # Frequent keys are negative: they are shared anyway, and are spread over many tasks.
         frequent_key = F.col("key") < 0
         part = F.when(frequent_key, F.pmod(F.col("set_id"), F.lit(1024))).otherwise(0)
         same = Window.partitionBy("key", part)
         shared = entries.withColumn("low", F.min("set_id").over(same)).withColumn("high", F.max("set_id").over(same))
-        return self._stored(shared.where(frequent_key | (F.col("low") < F.col("high"))).select("key", "set_id", "n").distinct(), "shared-shingles")
+        return self._stored(shared.where(frequent_key | (F.col("low") < F.col("high"))).select("key", "set_id", "n", "place").distinct(), "shared-shingles")
 
     def links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs (a, b) of set ids that are alike, as the sets' first documents."""
@@ -258,9 +258,9 @@ class JaccardJoin:
         rows = known.join(open_keys, "key")
         of = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
         every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-        index = rows.select("key", "set_id", "n", "component", F.lit(False).alias("asks"), of("n_rows").alias("block"), F.explode(every("n_queries")).alias("asking"))
-        asking = rows.where("component != largest").select("key", "set_id", "n", "component", F.lit(True).alias("asks"), F.explode(every("n_rows")).alias("block"), of("n_queries").alias("asking"))
-        dealt = index.union(asking).select("set_id", "n", "component", "asks", F.xxhash64("key", "block", "asking").alias("tree")).join(label.select("set_id", "point"), "set_id")
+        index = rows.select("key", "set_id", "n", "place", "component", F.lit(False).alias("asks"), of("n_rows").alias("block"), F.explode(every("n_queries")).alias("asking"))
+        asking = rows.where("component != largest").select("key", "set_id", "n", "place", "component", F.lit(True).alias("asks"), F.explode(every("n_rows")).alias("block"), of("n_queries").alias("asking"))
+        dealt = index.union(asking).select("set_id", "n", "place", "component", "asks", F.xxhash64("key", "block", "asking").alias("tree")).join(label.select("set_id", "point"), "set_id")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
@@ -277,14 +277,16 @@ class JaccardJoin:
                 yield pairs_in(pa.Table.from_batches(held))
 
         def pairs_in(table: pa.Table) -> pa.RecordBatch:
-            tree, ids, n, component, asks = (table.column(c).to_numpy() for c in ("tree", "set_id", "n", "component", "asks"))
+            tree, ids, n, place, component, asks = (table.column(c).to_numpy() for c in ("tree", "set_id", "n", "place", "component", "asks"))
             points = _points(table.column("point"))
             a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
             pairs = np.zeros((2, 0), np.int64)
             if len(a) and len(b):
                 i, j = RTreeForest(tree[b], points[b], n[b]).search(tree[a], points[a], n[a], percent)
                 i, j = a[i], b[j]
-                apart = component[i] != component[j]
+                # Alike sets have enough left from their first common shingle on; at later ones they need not be found again.
+                left = np.minimum(n[i] - place[i], n[j] - place[j]).astype(np.int64)
+                apart = (component[i] != component[j]) & ((100 + percent) * left >= percent * (n[i].astype(np.int64) + n[j]))
                 pairs = np.sort([ids[i[apart]], ids[j[apart]]], axis=0)
                 pairs = np.unique(pairs, axis=1)
             return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
