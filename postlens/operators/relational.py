@@ -19,20 +19,31 @@ from postlens.session import checkpointed
 # n / accuracy.
 DEFAULT_MEDIAN_ACCURACY = 100_000
 
+# Parts that the copies of one key are dealt to before a stream's dedup.
+STREAM_SPREAD = 32
+
 # Radix split used by the exact median: values are first counted per bucket
 # of their high bits, then inside the chosen bucket per value, so no window
 # ever holds more than 2^16 rows of one group.
 _RADIX_BITS = 16
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str], within_watermark: bool = False) -> DataFrame:
     """One row per key (NULL keys form one group); which copy survives is arbitrary.
 
     On a static frame this is an aggregate with a map-side combine, so many
     copies of one key cost one row per map task in the shuffle.  On a
-    streaming frame it is stateful: a key once emitted is never emitted again.
+    streaming frame it is stateful: a key once emitted is never emitted again,
+    or not before the watermark has passed it if ``within_watermark`` is set.
+    Streams have no map-side combine, so copies are first dropped in
+    ``STREAM_SPREAD`` random parts of every key, each with a task of its own.
     """
-    return df.dropDuplicates(list(keys))
+    keys = list(keys)
+    if not df.isStreaming:
+        return df.dropDuplicates(keys)
+    drop = DataFrame.dropDuplicatesWithinWatermark if within_watermark else DataFrame.dropDuplicates
+    spread = df.withColumn("__part", F.floor(F.rand(seed=11) * STREAM_SPREAD))
+    return drop(drop(spread, [*keys, "__part"]).drop("__part"), keys)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

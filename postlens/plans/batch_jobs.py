@@ -43,10 +43,17 @@ def load_cleaned(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFr
     return {e: load_table(spark, p) for e, p in paths.items()}
 
 
-def answer_questions(posts: DataFrame, geo: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """The eight standing questions over cleaned tables, keyed by question name."""
-    by_geo = q.posts_with_geo(posts, geo)
-    by_user = q.posts_with_users(posts, users)
+def store_joined(spark: SparkSession, cleaned: dict[str, DataFrame], out_root: str) -> tuple[DataFrame, DataFrame]:
+    """Posts with their place and posts with their user, each joined once and stored with what the questions read."""
+    by_geo = q.posts_with_geo(cleaned["pin"], cleaned["geo"]).select("country", "category", "post_year", "poster_name", "follower_count")
+    by_user = q.posts_with_users(cleaned["pin"], cleaned["user"]).select("category", "follower_count", "age_group", "joining_year")
+    named = ((by_geo, "posts_with_geo"), (by_user, "posts_with_users"))
+    by_geo, by_user = (load_table(spark, store_table(df, os.path.join(out_root, name))) for df, name in named)
+    return by_geo, by_user
+
+
+def answer_questions(by_geo: DataFrame, by_user: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The eight standing questions over posts joined with places and with users, keyed by question name."""
     return {
         "top_category_by_country": q.rank_top_category_by_country(by_geo),
         "top_category_by_year": q.rank_top_category_by_year(by_geo),
@@ -72,7 +79,7 @@ def answers_as_rows(answers: dict[str, DataFrame]) -> DataFrame:
 def run_analysis(spark: SparkSession, topics_root: str, prefix: str, out_root: str) -> dict[str, DataFrame]:
     """Build the cleaned tables from the topics, then answer every question from them."""
     cleaned = load_cleaned(spark, run_daily_topic_batch(spark, topics_root, prefix, out_root))
-    return answer_questions(cleaned["pin"], cleaned["geo"], cleaned["user"])
+    return answer_questions(*store_joined(spark, cleaned, out_root), cleaned["user"])
 
 
 def merge_post_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, batch_id: str) -> DataFrame:

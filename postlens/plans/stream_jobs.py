@@ -22,8 +22,9 @@ from postlens.streaming.ingest import (
     start_ingest,
     start_ingest_all,
     wait,
+    wait_for_all,
 )
-from postlens.streaming.monitor import load_batches, quarantine_paths, start_quarantine
+from postlens.streaming.monitor import load_batches, passed_record_stream, quarantine_paths, start_quarantine
 from postlens.streaming.records import decode_records, read_record_stream, records_of
 
 TABLE_NAMES = {"pin": "pin_table", "geo": "geo_table", "user": "user_table"}
@@ -63,8 +64,7 @@ def stream_ingest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three ingest queries started together; returns rows and keys per table."""
     root = work_dir(spark, "ingest_all")
     queries = start_ingest_all(lambda entity: record_stream(spark, tables_dir), root, TABLE_NAMES)
-    for q in queries.values():
-        wait(q)
+    wait_for_all(queries.values())
     parts = []
     for entity, name in TABLE_NAMES.items():
         table = spark.read.parquet(os.path.join(root, name))
@@ -92,8 +92,20 @@ def stream_dedup_watermarked(spark: SparkSession, tables_dir: str, delay: str =
     return spark.read.parquet(os.path.join(root, "table"))
 
 
+def ingest_well_formed(records: DataFrame, root: str) -> None:
+    """Drain ``records``: malformed ones go to the quarantine table under ``root``, the others on to the entity tables.
+
+    May be run again with the same ``root`` when more records have arrived, or
+    after a failure: it goes on where it stopped.
+    """
+    paths = quarantine_paths(root)
+    wait(start_quarantine(records, paths["quarantine"], paths["passed"], paths["checkpoint"]))
+    passed = passed_record_stream(records.sparkSession, paths["passed"])
+    wait_for_all(start_ingest_all(lambda entity: passed, root, TABLE_NAMES).values())
+
+
 def malformed_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose payload does not decode to a keyed row, set aside in the quarantine table."""
-    paths = quarantine_paths(work_dir(spark, "quarantine"))
-    wait(start_quarantine(record_stream(spark, tables_dir), paths["quarantine"], paths["passed"], paths["checkpoint"]))
-    return load_batches(spark, paths["quarantine"])
+    """Records whose payload does not decode to a keyed row, set aside; the others reach the entity tables."""
+    root = work_dir(spark, "quarantine")
+    ingest_well_formed(record_stream(spark, tables_dir), root)
+    return load_batches(spark, quarantine_paths(root)["quarantine"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
+from postlens.operators.relational import dedup_by_key
 from postlens.schemas import ENTITIES
 from postlens.streaming.records import decode_records, records_of
 
@@ -53,7 +54,7 @@ def cleaned_stream(
 def first_seen_rows(records: DataFrame, entity: str, stream_name: str | None = None) -> DataFrame:
     """Decoded raw rows, each key emitted once across all micro-batches (no expiry)."""
     rows = decode_records(records_of(records, entity, stream_name), entity)
-    return rows.dropDuplicates([ENTITIES[entity][1]])
+    return dedup_by_key(rows, [ENTITIES[entity][1]])
 
 
 def dedup_within_watermark(
@@ -67,7 +68,7 @@ def dedup_within_watermark(
     rows = decode_records(
         records_of(records.withWatermark("arrival_time", delay), entity, stream_name), entity, keep=("arrival_time",)
     )
-    deduped = rows.dropDuplicatesWithinWatermark([ENTITIES[entity][1]])
+    deduped = dedup_by_key(rows, [ENTITIES[entity][1]], within_watermark=True)
     return deduped.select(*[c for c in deduped.columns if c != "arrival_time"], "arrival_time")
 
 

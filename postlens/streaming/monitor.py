@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from postlens.schemas import STREAM_NAMES, STREAM_RECORD_SCHEMA
-from postlens.streaming.records import payload_key
+from postlens.streaming.records import payload_key, read_record_stream
 
 RECORD_COLUMNS = ("stream_name", "shard_id", "sequence_number", "arrival_time", "data")
 BATCH_COLUMN = "batch_id"
@@ -101,6 +101,13 @@ def load_batches(spark, path: str, schema: StructType = QUARANTINE_SCHEMA) -> Da
         return spark.createDataFrame([], schema)
 
 
+def passed_record_stream(spark, path: str) -> DataFrame:
+    """Stream of the records that the quarantine query passed on to ``path``, also if there are none yet."""
+    none_yet = spark.createDataFrame([], StructType(list(STREAM_RECORD_SCHEMA.fields)).add(BATCH_COLUMN, "long"))
+    none_yet.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+    return read_record_stream(spark, path).select(*STREAM_RECORD_SCHEMA.names)
+
+
 def quarantine_paths(root: str) -> dict[str, str]:
     return {
         "quarantine": os.path.join(root, "quarantine"),

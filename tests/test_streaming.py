@@ -203,3 +203,23 @@ def test_bounded_ingest_keeps_each_key_once_within_the_horizon(spark):
     got = [r.ind for r in spark.read.parquet(os.path.join(root, "geo_table")).collect()]
     decoded = decode_records(records_of(Landed(spark, d).records, "geo"), "geo")
     assert len(got) == len(set(got)) and set(got) == {r.ind for r in decoded.select("ind").distinct().collect()}
+
+
+def test_well_formed_records_reach_the_entity_tables_also_after_a_restart(spark):
+    root = tempfile.mkdtemp(prefix="postlens-passed-")
+    source, out = os.path.join(root, "source"), os.path.join(root, "out")
+    t = BASE_TIME
+    # Made-up records: good ones, repeats of one key that make up most of the delivery, and payloads that are no keyed row.
+    first = [record(i, "feed-geo", b'{"ind": 1, "country": "Peru"}', t) for i in range(40)]
+    first += [record(50, "feed-user", b'{"ind": 2, "age": "34"}', t), record(51, "feed-geo", b'{"ind": 3} junk', t)]
+    second = [record(60, "feed-geo", b'{"ind": 1, "country": "Chad"}', t), record(61, "feed-geo", b'{"ind": 4}', t)]
+    second += [record(62, "feed-pin", post_payload(5, poster_name="a"), t), record(63, "feed-user", b'{"ind": null}', t)]
+    for rows in (first, second):
+        deliver(spark, rows, source)
+        stream_jobs.ingest_well_formed(read_record_stream(spark, source), out)
+    table = lambda name: spark.read.parquet(os.path.join(out, name)).collect()
+    assert sorted((r.ind, r.country) for r in table("geo_table")) == [(1, "Peru"), (4, None)]
+    assert [(r.ind, r.age) for r in table("user_table")] == [(2, 34)]
+    assert [r.ind for r in table("pin_table")] == [5]
+    bad = load_batches(spark, quarantine_paths(out)["quarantine"]).collect()
+    assert sorted(bytes(r.data) for r in bad) == [b'{"ind": 3} junk', b'{"ind": null}']
