@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -59,9 +60,9 @@ class PieceMerger:
         found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[found] == pair, self.joined[found] * width + at, _NO_PAIR)
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of every piece."""
-        out: list = [()] * len(pieces)
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of every piece, 32 bits each."""
+        out = [b""] * len(pieces)
         by_width: dict[int, list[int]] = {}
         for i, piece in enumerate(pieces):
             by_width.setdefault(1 << max(1, (len(piece) - 1).bit_length()), []).append(i)
@@ -72,7 +73,7 @@ class PieceMerger:
                     out[i] = ids
         return out
 
-    def _merge(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         rows, place = np.arange(len(pieces)), np.arange(width)
         n = np.fromiter(map(len, pieces), np.int64, len(pieces))[:, None]
         ids = np.full((len(pieces), width), -1)
@@ -111,20 +112,22 @@ class PieceMerger:
             if len(inner := np.flatnonzero(h >= 0)):
                 h = h[inner]
                 put(rows[inner], h, self._keys(ids[base[inner] + h], rank[inner], width, h))
-        flat = ids[ids >= 0].tolist()
-        ends = np.cumsum((ids.reshape(-1, width) >= 0).sum(1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        flat = ids[ids >= 0].astype(np.int32).tobytes()
+        ends = (4 * np.cumsum((ids.reshape(-1, width) >= 0).sum(1))).tolist()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class ByteEncoder:
     """Encodes texts; equal matches are merged once as long as they are remembered."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.merger = ranks, PieceMerger(ranks)
+        self.merger = PieceMerger(ranks)
+        self.whole = {token: np.int32(rank).tobytes() for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.Array:
+        """A list of token ids for every text."""
         split = [self.split(t) for t in texts]
         pieces = set().union(*split)
         if len(self.known) > REMEMBERED_PIECES:
@@ -132,11 +135,13 @@ class ByteEncoder:
         known = self.known
         new = [p for p in pieces if p not in known]
         raw = [p.encode("utf-8") for p in new]
-        whole = list(map(self.ranks.get, raw))
-        known.update((p, (i,)) for p, i in zip(new, whole) if i is not None)
+        whole = list(map(self.whole.get, raw))
+        known.update((p, i) for p, i in zip(new, whole) if i is not None)
         parts = [k for k, i in enumerate(whole) if i is None]
         known.update(zip([new[k] for k in parts], self.merger.merge([raw[k] for k in parts])))
-        return [[i for p in own for i in known[p]] for own in split]
+        ids = [b"".join(map(known.__getitem__, own)) for own in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 @cache
@@ -161,8 +166,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_column: str = "text", out
         encoder = _encoder(ranks)
         for batch in slices(batches, text_column):
             texts = [t or "" for t in batch.column(text_column).to_pylist()]
-            ids = pa.array(encoder.encode(texts), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + [ids], [*keep, output])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), encoder.encode(texts)], [*keep, output])
 
     return docs.mapInArrow(encode, StructType([*kept.schema, StructField(output, ArrayType(IntegerType()))]))
 
@@ -172,12 +176,20 @@ def decode_ids(docs: DataFrame, rank_file: str, ids_column: str = "ids", output:
 
     An id that the rank file lacks is an error.
     """
-    tokens = {rank: token for token, rank in parse_ranks(_read(rank_file)).items()}
+    by_rank = {rank: token for token, rank in parse_ranks(_read(rank_file)).items()}
+    tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.large_binary())
     columns = docs.drop(output)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, ids or ())) for ids in batch.column(ids_column).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, output])
+            ids = batch.column(ids_column)
+            found = tokens.take(ids.flatten())
+            if found.null_count:
+                raise ValueError("token id without a rank")
+            # Tokens lie one after the other, so a text's bytes go from its first token's start to its last one's end.
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+            at = np.frombuffer(found.buffers()[1], np.int64)[ends] if len(found) else ends
+            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at.astype(np.int64)), found.buffers()[2]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, output])
 
     return columns.mapInArrow(decode, StructType([*columns.schema, StructField(output, BinaryType())]))
