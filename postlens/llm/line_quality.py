@@ -14,6 +14,9 @@ LINE_DOCUMENTS = 20
 LINE_SHARE = 0.01
 MIN_WORDS = 50
 
+#: Tasks that share the rows of one frequent line.
+LINE_PARTS = 16
+
 
 def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
@@ -24,9 +27,12 @@ def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
     docs = docs.withColumn("_words", sql_text.words(text)).withColumn("n_words", F.size("_words").cast("long"))
     bits = sql_text.bits_for(F.col("n_words"))
     word = F.col("_words")
-    window = lambda w, i: sql_text.packed(F.xxhash64(w, F.get(word, i + 1), F.get(word, i + 2)), i, bits)
-    windows = F.slice(F.transform("_words", window), F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))
-    docs = docs.withColumn("_windows", F.sort_array(windows))
+    hashed = F.transform("_words", lambda w, i: F.xxhash64(w, F.get(word, i + 1), F.get(word, i + 2)))
+    docs = docs.withColumn("_hashes", F.slice(hashed, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))
+    # Most texts repeat no window, and then there is nothing to sort.
+    repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
+    windows = F.sort_array(F.transform("_hashes", lambda h, i: sql_text.packed(h, i, bits)))
+    docs = docs.withColumn("_windows", F.when(repeats, windows).otherwise(F.array().cast("array<bigint>")))
 
     def repeated(value: Column, i: Column) -> Column:
         same = lambda k: F.coalesce(sql_text.hash_part(F.get(F.col("_windows"), k), bits) == sql_text.hash_part(value, bits), F.lit(False))
@@ -37,7 +43,7 @@ def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
     lines = F.transform(F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.xxhash64(x))
     docs = docs.withColumn("_lines", lines)
     docs = docs.select(
-        *[c for c in docs.columns if c not in ("_words", "_windows", "_lines")],
+        *[c for c in docs.columns if c not in ("_words", "_hashes", "_windows", "_lines")],
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -47,16 +53,17 @@ def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("base_failed", failed)
 
 
-def normalised(line: Column) -> Column:
-    """A line in lower case, numbers as 0, white space as one space."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), sql_text.GAP, " "))
+def normalised_lines(text: Column) -> Column:
+    """Lines of a text in lower case, numbers as 0, white space as one space."""
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
+    return F.transform(F.split(text, "\n", -1), lambda x: F.trim(x))
 
 
 def _line_rows(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
     """Each document's distinct lines: id, text hash, host, line hash and words in all its occurrences."""
     text = text_of(text_column)
-    entry = lambda x: F.struct(F.xxhash64(normalised(x)).alias("line"), F.size(sql_text.words(x)).alias("words"))
-    lines = F.filter(F.transform(F.split(text, "\n", -1), entry), lambda x: x["words"] > 0)
+    entry = lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(F.split(x, " ")).alias("words"))
+    lines = F.transform(F.filter(normalised_lines(text), lambda x: x != ""), entry)
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(text).alias("text"),
@@ -96,7 +103,10 @@ def shared_lines(
     covered = found.groupBy("id", "text").agg((F.sum("words") / F.first("all_words")).alias("covered"))
     same = (F.col("a.id").eqNullSafe(F.col("b.id"))) & (F.col("a.text") == F.col("b.text"))
     lines = found.alias("a").join(covered.alias("b"), same).groupBy("host", "line").agg(F.avg("covered").alias("covered"))
-    boilerplate = found.join(lines.where("covered < 0.5").select("host", "line"), ["host", "line"])
+    # A very frequent line's rows are dealt to many tasks; each line is repeated less often than it has rows.
+    part = F.pmod(F.xxhash64("text"), F.lit(LINE_PARTS)).cast("int").alias("part")
+    lines = lines.where("covered < 0.5").select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))).alias("part"))
+    boilerplate = found.select("*", part).join(lines, ["host", "line", "part"])
     return boilerplate.groupBy("id", "text").agg(F.collect_set("line").alias("lines"), F.sum("words").alias("words"))
 
 
@@ -117,7 +127,8 @@ def keep_good_documents(docs: DataFrame, id_column: str = "doc_id", text_column:
     same = F.col(f"d.{id_column}").eqNullSafe(F.col("j.doc_id")) & (F.xxhash64(text_of(f"d.{text_column}")) == F.col("j.text"))
     found = docs.alias("d").join(judged.where("kept").distinct().alias("j"), same)
     text = F.col(f"d.{text_column}")
-    rest = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains("j.lines", F.xxhash64(normalised(x))))
+    lines = F.arrays_zip(F.split(text, "\n", -1).alias("own"), normalised_lines(text).alias("plain"))
+    rest = F.transform(F.filter(lines, lambda x: ~F.array_contains("j.lines", F.xxhash64(x["plain"]))), lambda x: x["own"])
     text = F.when(F.col("j.lines").isNull(), text).otherwise(F.array_join(rest, "\n")).alias(text_column)
     return found.select(*[text if c == text_column else F.col(f"d.`{c}`") for c in docs.columns])
 
