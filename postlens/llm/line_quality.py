@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import sql_text
+from postlens.llm.components import connected_components
 from postlens.llm.sql_text import text_of
 from postlens.session import checkpointed
 
@@ -14,9 +15,16 @@ LINE_DOCUMENTS = 20
 LINE_SHARE = 0.01
 MIN_WORDS = 50
 
-#: Tasks that share the rows of one frequent line.
+#: Tasks that share the rows of one frequent line or of one family of near copies.
 LINE_PARTS = 16
 
+#: Near copies have this share of their runs of GRAM words in common.
+GRAM = 5
+COPY_SHARE = 0.8
+#: Texts are compared if they agree in all minima of a band: of 1,000 pairs just alike enough, one shares no band.
+BANDS = 10
+BAND_MINIMA = 3
+
 
 def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
@@ -70,8 +78,38 @@ def _line_rows(docs: DataFrame, id_column: str, text_column: str, host_column: s
         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
         lines.alias("lines"),
     )
-    total = F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"])
-    return rows.withColumn("all_words", total).withColumn("x", F.explode("lines")).select("id", "text", "host", "all_words", "x.line", "x.words")
+    return rows.withColumn("x", F.explode("lines")).select("id", "text", "host", "x.line", "x.words")
+
+
+def _dealt_join(many: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """Join with the rows of ``many`` that share a key dealt to several tasks by their ``text``."""
+    part = F.pmod(F.xxhash64("text"), F.lit(LINE_PARTS)).cast("int")
+    few = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))))
+    return many.withColumn("part", part).join(few, [*on, "part"]).drop("part")
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``text`` and ``family`` of all texts that have near copies, from different texts' hashes and their ``content``.
+
+    Texts that share a band of minima are compared with the first of them, so
+    the work grows with the number of texts, not with the square of a family.
+    """
+    word = F.col("_words")
+    runs = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get(word, i + k) for k in range(1, GRAM)]))
+    sets = texts.withColumn("_words", sql_text.words(F.lower("content"))).where(F.size("_words") > 0)
+    sets = sets.select("text", F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size("_words") - GRAM + 1, F.lit(1)))).alias("runs"))
+    sets = checkpointed(sets)
+    least = lambda k: F.array_min(F.transform("runs", lambda h: F.xxhash64(h, F.lit(k))))
+    bands = [F.xxhash64(F.lit(b), *[least(b * BAND_MINIMA + k) for k in range(BAND_MINIMA)]) for b in range(BANDS)]
+    keys = checkpointed(sets.select("text", F.explode(F.array(*bands)).alias("band")))
+    firsts = keys.groupBy("band").agg(F.min("text").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
+    pairs = checkpointed(_dealt_join(keys, firsts, ["band"]).where("text != first").select("text", "first").distinct())
+    firsts = sets.join(pairs.select(F.col("first").alias("text")).distinct(), "text", "left_semi")
+    both = _dealt_join(pairs.join(sets, "text"), firsts.select(F.col("text").alias("first"), F.col("runs").alias("others")), ["first"])
+    common = F.size(F.array_intersect("runs", "others"))
+    alike = common >= COPY_SHARE * (F.size("runs") + F.size("others") - common)
+    links = both.where(alike).select(F.col("text").alias("a"), F.col("first").alias("b"))
+    return connected_components(links).select(F.col("node").alias("text"), F.col("component").alias("family"))
 
 
 def shared_lines(
@@ -84,11 +122,10 @@ def shared_lines(
 ) -> DataFrame:
     """For documents with boilerplate: ``id``, ``text`` (hash), ``lines`` (hashes) and ``words`` in those lines.
 
-    A line is frequent if ``min_documents`` different texts of its host have
-    it and they are ``min_share`` of the host's texts; exact copies count once.
-    A frequent line is boilerplate only if the texts that have it mostly say
-    something else too: in a family of near copies every line is frequent, and
-    its members are not to be thrown out together.
+    A line is boilerplate if ``min_documents`` different texts of its host
+    have it and they are ``min_share`` of the host's texts.  A family of near
+    copies counts as one text: its members share their lines because they are
+    copies, and are not to be thrown out together.
 
     Documents without a host share the host "".  Counts are combined in every
     task before they are shuffled, so a common line or a large host is spread.
@@ -97,16 +134,19 @@ def shared_lines(
     texts = rows.groupBy("host", "text", "line").agg(F.first("words").alias("words"))
     hosts = docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.xxhash64(text_of(text_column)).alias("text"))
     hosts = hosts.distinct().groupBy("host").agg(F.count("*").alias("texts"))
+    enough = (F.col("n") >= min_documents) & (F.col("n") >= min_share * F.col("texts"))
     often = texts.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
-    often = often.join(hosts, "host").where(F.col("n") >= min_share * F.col("texts")).select("host", "line")
-    found = checkpointed(rows.join(often, ["host", "line"]))
-    covered = found.groupBy("id", "text").agg((F.sum("words") / F.first("all_words")).alias("covered"))
-    same = (F.col("a.id").eqNullSafe(F.col("b.id"))) & (F.col("a.text") == F.col("b.text"))
-    lines = found.alias("a").join(covered.alias("b"), same).groupBy("host", "line").agg(F.avg("covered").alias("covered"))
+    often = checkpointed(often.join(hosts, "host").where(enough).drop("n"))
+    found = checkpointed(rows.join(often.select("host", "line"), ["host", "line"]))
+    one_each = found.groupBy("text").agg(F.min("id").alias("id"))
+    same = F.col("d.id").eqNullSafe(F.col("o.id")) & (F.col("d.text") == F.col("o.text"))
+    contents = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("content")).withColumn("text", F.xxhash64("content"))
+    contents = contents.alias("d").join(one_each.alias("o"), same).select("d.text", "d.content").dropDuplicates(["text"])
+    holders = found.select("host", "line", "text").distinct().join(near_copies(contents), "text", "left")
+    lines = holders.groupBy("host", "line").agg(F.count_distinct(F.coalesce("family", "text")).alias("n"))
+    lines = lines.join(often, ["host", "line"]).where(enough).select("host", "line")
     # A very frequent line's rows are dealt to many tasks; each line is repeated less often than it has rows.
-    part = F.pmod(F.xxhash64("text"), F.lit(LINE_PARTS)).cast("int").alias("part")
-    lines = lines.where("covered < 0.5").select("host", "line", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))).alias("part"))
-    boilerplate = found.select("*", part).join(lines, ["host", "line", "part"])
+    boilerplate = _dealt_join(found, lines, ["host", "line"])
     return boilerplate.groupBy("id", "text").agg(F.collect_set("line").alias("lines"), F.sum("words").alias("words"))
 
 
