@@ -10,9 +10,11 @@ from postlens.llm.components import connected_components
 from postlens.llm.sql_text import text_of
 from postlens.session import checkpointed
 
-#: A line is frequent if so many different texts of its host have it, and this share of them.
+#: A line is frequent if so many different texts of its host have it; one of fewer words than LONG_LINE recurs by
+#: chance, and must be in this share of them, too.
 LINE_DOCUMENTS = 20
 LINE_SHARE = 0.01
+LONG_LINE = 10
 MIN_WORDS = 50
 
 #: Tasks that share the rows of one frequent line or of one family of near copies.
@@ -123,19 +125,19 @@ def shared_lines(
     """For documents with boilerplate: ``id``, ``text`` (hash), ``lines`` (hashes) and ``words`` in those lines.
 
     A line is boilerplate if ``min_documents`` different texts of its host
-    have it and they are ``min_share`` of the host's texts.  A family of near
-    copies counts as one text: its members share their lines because they are
-    copies, and are not to be thrown out together.
+    have it and, for a line of few words, they are ``min_share`` of the host's
+    texts.  A family of near copies counts as one text: its members share
+    their lines because they are copies, and are not to be thrown out together.
 
     Documents without a host share the host "".  Counts are combined in every
     task before they are shuffled, so a common line or a large host is spread.
     """
     rows = _line_rows(docs, id_column, text_column, host_column)
-    texts = rows.groupBy("host", "text", "line").agg(F.first("words").alias("words"))
+    texts = rows.groupBy("host", "text", "line").agg(F.first("words").alias("line_words"))
     hosts = docs.select(F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.xxhash64(text_of(text_column)).alias("text"))
     hosts = hosts.distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    enough = (F.col("n") >= min_documents) & (F.col("n") >= min_share * F.col("texts"))
-    often = texts.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    enough = (F.col("n") >= min_documents) & ((F.col("line_words") >= LONG_LINE) | (F.col("n") >= min_share * F.col("texts")))
+    often = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.first("line_words").alias("line_words")).where(F.col("n") >= min_documents)
     often = checkpointed(often.join(hosts, "host").where(enough).drop("n"))
     found = checkpointed(rows.join(often.select("host", "line"), ["host", "line"]))
     one_each = found.groupBy("text").agg(F.min("id").alias("id"))
