@@ -3,8 +3,9 @@
 E-mail and IP addresses, card and phone numbers are the seeds.  A word that
 stands before seeds much more often than before anything else is a context;
 an identifier in a known context is personal data too, and its other
-occurrences teach further contexts.  A few rounds of this find identifiers
-of forms that no pattern describes, such as membership or passport numbers.
+occurrences teach further contexts.  Repeated until nothing new turns up, this
+finds identifiers of forms that no pattern describes, such as membership or
+passport numbers.  Once known, an identifier is reported wherever it stands.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ IDENTIFIER = r"[A-Za-z0-9@](?:[A-Za-z0-9@._/-]*[A-Za-z0-9])?"
 #: A context needs so many different confirmed identifiers, which are this share of all it stands before.
 MIN_INSTANCES = 5
 MIN_CONFIDENCE = 0.5
-ROUNDS = 3
 #: Contexts up to this many are sent to all tasks, more are joined by shuffles.
 BROADCAST_ROWS = 50_000
 
@@ -79,7 +79,7 @@ def _instances(docs: DataFrame) -> DataFrame:
     like = lambda t: (F.length(t["found"]) >= 5) & t["found"].rlike("[0-9].*[0-9].*[0-9]|.@|@.")
     others = F.filter(F.transform(F.filter(sql_text.spans(text, TOKEN), lambda t: ~inside(t)), trimmed), like)
     rows = docs.withColumn("x", F.explode(F.concat("spans", others)))
-    return rows.select("doc_id", "x.*", _context(text, F.col("x.start")).alias("context")).where("context != ''")
+    return rows.select("doc_id", "x.*", _context(text, F.col("x.start")).alias("context"))
 
 
 def _frequencies(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -96,21 +96,25 @@ def learned_identifiers(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and spans.  Every round scores contexts by the
     share of confirmed identifiers among all words they stand before, then
-    confirms the identifiers of good contexts.  Grouping combines in every
-    task first, so a context or identifier that many rows share is spread.
+    confirms the identifiers of good contexts, until a round confirms none.
+    Grouping combines in every task first, so a context or identifier that
+    many rows share is spread.
     """
-    rows = checkpointed(_instances(docs))
+    every = checkpointed(_instances(docs))
+    rows = every.where("context != ''")
     wide = rows.groupBy("context").agg(F.count_distinct("found").alias("n")).where(F.col("n") >= MIN_INSTANCES)
     often = checkpointed(_frequencies(docs, wide.select("context")))
-    rows = rows.join(often, "context")
-    confirmed = rows.where(F.col("kind") != LEARNED).select("found").distinct()
-    for _ in range(ROUNDS):
+    rows = checkpointed(rows.join(often, "context").select("found", "context", "n"))
+    confirmed = checkpointed(every.where(F.col("kind") != LEARNED).select("found").distinct())
+    before, now = -1, confirmed.count()
+    while now > before:
         known = rows.join(confirmed, "found", "left_semi")
         scores = known.groupBy("context").agg(F.count_distinct("found").alias("instances"), F.count("*").alias("hits"), F.first("n").alias("n"))
         good = scores.where((F.col("instances") >= MIN_INSTANCES) & (F.col("hits") >= MIN_CONFIDENCE * F.col("n"))).select("context")
         found = rows.join(good, "context", "left_semi")
         confirmed = checkpointed(confirmed.union(found.select("found")).distinct())
-    return found.where(F.col("kind") == LEARNED).select("doc_id", "start", "order", "end", "kind", "found")
+        before, now = now, confirmed.count()
+    return every.where(F.col("kind") == LEARNED).join(confirmed, "found", "left_semi").select("doc_id", "start", "order", "end", "kind", "found")
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
