@@ -1,19 +1,19 @@
 """Secrets in texts: known forms by pattern, others by how little the surroundings explain them.
 
-Near words such as "token" or "credential", a string is compressed with
-Zstandard, primed with the text around it and common identifiers.  A name or
-a word that the surroundings explain costs few bytes; a random key costs
-nearly as many as its entropy.  Strings above a rate of bytes a character are
-reported.
+Near words such as "token" or "credential", a string is compressed with LZMA
+after the text around it and common identifiers.  LZMA's range coder learns
+from them which letters follow each other, so even a short name costs few
+bytes, and a random key nearly as many as its entropy.  Strings above a rate
+of bytes a character are reported.
 """
 
 from __future__ import annotations
 
+import lzma
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -30,15 +30,16 @@ _SENSITIVE_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key"
 _SENSITIVE = re.compile("|".join(_SENSITIVE_WORDS), re.I | re.A)
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 
-#: Keys change between letters and digits often, names with a year or number in them don't.
-_CHANGE = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")
-MIN_CHANGES = 3
-
-#: Characters after a sensitive word in which a candidate may start, and around a candidate that prime the compressor.
+#: Characters after a sensitive word in which a candidate may start, and around a candidate that are compressed before it.
 REACH = 60
 SURROUNDINGS = 4000
-#: Compressed bytes a character from which a string counts as random: hexadecimal digits take 0.5.
+#: Compressed bytes a character from which a string counts as random.  Hexadecimal digits take 0.5 in the long run;
+#: short strings cost more, but ordinary names of up to 32 characters seldom 0.7, and random keys hardly ever less.
 NOVEL_RATE = 0.5
+SHORT_RATE = 0.7
+SHORT = 32
+
+_LZMA = [{"id": lzma.FILTER_LZMA1, "preset": 6, "dict_size": 1 << 16, "lc": 0, "lp": 0, "pb": 0}]
 
 #: Names that code and configuration files are full of.
 _IDENTIFIERS = b"""authorization authentication application/json access_token refresh_token client_secret client_id
@@ -50,12 +51,20 @@ signature timestamp transaction_id 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFG
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())]))
 
 
+def _compressed_size(data: bytes) -> int:
+    return len(lzma.compress(data, lzma.FORMAT_RAW, filters=_LZMA))
+
+
 def marginal_rate(text: str, start: int, end: int) -> float:
     """Compressed bytes a character that text[start:end] adds to its surroundings."""
-    around = text[max(0, start - SURROUNDINGS) : start] + text[end : end + SURROUNDINGS]
-    primer = zstandard.ZstdCompressionDict(_IDENTIFIERS + around.encode("utf-8"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_checksum=False)
-    return (len(packer.compress(text[start:end].encode("utf-8"))) - len(packer.compress(b""))) / (end - start)
+    around = _IDENTIFIERS + (text[end : end + SURROUNDINGS] + text[max(0, start - SURROUNDINGS) : start]).encode("utf-8")
+    return (_compressed_size(around + text[start:end].encode("utf-8")) - _compressed_size(around)) / (end - start)
+
+
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] costs as much as a random string of its length."""
+    least = NOVEL_RATE + (SHORT_RATE - NOVEL_RATE) * min(1, SHORT / (end - start))
+    return marginal_rate(text, start, end) >= least
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -76,7 +85,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
                     break
                 near = m.end()
                 known = any(a < m.end() and m.start() < b for _, a, b in found)
-                if not known and len(_CHANGE.findall(m[0])) >= MIN_CHANGES and marginal_rate(text, *m.span()) >= NOVEL_RATE:
+                if not known and is_novel(text, *m.span()):
                     found.append(("novel", *m.span()))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
