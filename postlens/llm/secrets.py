@@ -28,7 +28,8 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 _SENSITIVE_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key", "api key", "credential", "private key", "access key", "bearer", "authorization")
 _SENSITIVE = re.compile("|".join(_SENSITIVE_WORDS), re.I | re.A)
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_START = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]")
+_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 
 #: Characters after a sensitive word in which a candidate may start, and around a candidate that are compressed before it.
 REACH = 60
@@ -80,9 +81,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if sensitive:
         near = 0
         for word in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(near, word.end()), min(len(text), word.end() + REACH + 4096)):
-                if m.start() > word.end() + REACH:
-                    break
+            for start in _START.finditer(text, max(near, word.end()), word.end() + REACH + 1):
+                m = _CANDIDATE.match(text, start.start())
+                if not m:
+                    continue
                 near = m.end()
                 known = any(a < m.end() and m.start() < b for _, a, b in found)
                 if not known and is_novel(text, *m.span()):
