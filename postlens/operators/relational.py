@@ -67,11 +67,13 @@ def top_rows_with_ties(
 
 
 def top_rows_per_group(
-    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], k: int = 1
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], k: int = 1, rank_col: str | None = None
 ) -> DataFrame:
-    """Exactly ``min(k, group size)`` rows per group; ``order_cols`` must break ties."""
+    """Exactly ``min(k, group size)`` rows per group, numbered from 1 in ``rank_col``; ``order_cols`` must break ties."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k).drop("__rn")
+    name = rank_col or "__rn"
+    out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k)
+    return out if rank_col else out.drop(name)
 
 
 def approx_median(
