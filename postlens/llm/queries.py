@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import byte_bpe, context_mixing, fingerprints, jaccard_join, language, line_quality, packing, personal_data, secrets, warc
-
+from postlens.llm import byte_bpe, context_mixing, divergence, fingerprints, jaccard_join, language, line_quality
+from postlens.llm import neighbour_graph, packing, personal_data, secrets, vector_codes, warc
 from postlens.session import work_dir
 
 
@@ -130,3 +130,21 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.span_text("spans").cast("binary"), 256).alias("base_sha256"),
         personal_data.span_text(every).alias("spans"),
     )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with what they lose for each vector and each label."""
+    codes, books = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", digest)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of a language lie apart in their vocabulary, and the terms that each overuses most."""
+    return divergence.source_divergence(_documents(spark, tables_dir))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

@@ -110,12 +110,12 @@ def between(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def words_of(texts: pa.Array, lower: bool = True) -> Words:
-    """Words of every text with a 64-bit hash each; ``lower`` folds A-Z only."""
+def words_of(texts: pa.Array, lower: bool = True, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of every text with a 64-bit hash each; ``lower`` folds A-Z only, ``gaps`` tells which of 256 bytes part words."""
     data, at = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
