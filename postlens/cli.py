@@ -15,6 +15,7 @@ import argparse
 
 from postlens.plans.batch_jobs import run_daily_topic_batch
 from postlens.plans.stream_jobs import TABLE_NAMES
+from postlens.schemas import STREAM_NAMES
 from postlens.session import build_session
 from postlens.streaming.ingest import start_ingest_all, wait_for_all
 from postlens.streaming.records import read_kafka_record_stream, read_record_stream
@@ -29,8 +30,8 @@ def main(argv=None) -> None:
     daily.add_argument("--out", required=True)
     ingest = sub.add_parser("ingest", help="stream records into the three cleaned tables")
     ingest.add_argument("--records", help="folder of landed record files")
-    ingest.add_argument("--kafka-servers", help="bootstrap servers; reads --kafka-topics instead of files")
-    ingest.add_argument("--kafka-topics", default="feed-pin,feed-geo,feed-user", help="post, geolocation and user topic")
+    ingest.add_argument("--kafka-servers", help="bootstrap servers; reads Kafka topics instead of files")
+    ingest.add_argument("--kafka-topics", "--streams", default=",".join(STREAM_NAMES.values()), help="names of the post, geolocation and user stream or topic")
     ingest.add_argument("--max-records", type=int, default=5_000_000, help="records of a topic in one micro-batch")
     ingest.add_argument("--out", required=True)
     ingest.add_argument("--available-now", action="store_true")
@@ -49,7 +50,7 @@ def main(argv=None) -> None:
             return read_kafka_record_stream(spark, args.kafka_servers, topics[entity], args.max_records)
         return read_record_stream(spark, args.records)
 
-    queries = start_ingest_all(records_for, args.out, TABLE_NAMES, available_now=args.available_now)
+    queries = start_ingest_all(records_for, args.out, TABLE_NAMES, args.available_now, topics)
     wait_for_all(queries.values())
 
 

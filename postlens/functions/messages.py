@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 # Options for writing rows as JSON: NULL fields are written as JSON null.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
+# A field's number with a fraction or an exponent, and everything before it, strings taken whole.
+_FRACTIONAL = r"(?<=:\s{0,9})-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)(?=\s*[,}])"
+_NEXT_FRACTIONAL = rf"""(?s)\G((?:"(?:[^"\\]|\\.)*+"|(?!{_FRACTIONAL})[^"])*+)({_FRACTIONAL})"""
+
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
@@ -18,13 +22,15 @@ def decode_payload(data, schema: T.StructType) -> Column:
     """Binary UTF-8 JSON payload -> struct of ``schema``.
 
     Fields declared as text take any JSON value as its text (``34`` becomes
-    ``'34'``).  A payload that is not valid UTF-8, not JSON or not an object
+    ``'34'`` and ``12.10`` stays ``'12.10'``).  A payload that is not valid UTF-8, not JSON or not an object
     gives a struct of NULLs; a key that is missing or not an integer is NULL
     while the readable fields keep their values.
     """
     text = _col(data).cast("string")
+    # As strings, fractional numbers keep their digits.
+    quoted = F.when(text.rlike(_FRACTIONAL), F.regexp_replace(text, _NEXT_FRACTIONAL, '$1"$2"')).otherwise(text)
     # As the one element of an array: whatever follows the object is then an error or another element.
-    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    rows = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
     parsed = F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return F.when(F.is_valid_utf8(text) & parsed.isNotNull(), parsed).otherwise(nulls)

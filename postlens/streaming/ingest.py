@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.operators.relational import dedup_by_key
-from postlens.schemas import ENTITIES
+from postlens.schemas import ENTITIES, STREAM_NAMES
 from postlens.streaming.records import decode_records, records_of
 
 CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
@@ -135,9 +135,11 @@ def start_ingest(
     )
 
 
-def start_ingest_all(records_for, root: str, table_names: dict[str, str], available_now: bool = True):
-    """Start the three ingest queries together; ``records_for(entity)`` gives each its source."""
+def start_ingest_all(
+    records_for, root: str, table_names: dict[str, str], available_now: bool = True, stream_names: dict[str, str] = STREAM_NAMES
+):
+    """Start the three ingest queries together; ``records_for(entity)`` gives each its source, ``stream_names`` its stream or topic."""
     return {
-        entity: start_ingest(records_for(entity), entity, root, table_names[entity], available_now=available_now)
+        entity: start_ingest(records_for(entity), entity, root, table_names[entity], stream_names[entity], available_now=available_now)
         for entity in ("pin", "geo", "user")
     }

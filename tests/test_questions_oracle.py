@@ -2,7 +2,7 @@
 
 import pytest
 
-from postlens.plans import cleaning, cleaning_sql, questions, questions_sql, reports, reports_sql
+from postlens.plans import cleaning, cleaning_sql, questions, questions_sql, reports, reports_sql, retention, retention_sql, tags, tags_sql
 from tests.conftest import tables_dir
 from tests.oracle import assert_same_rows, duck
 
@@ -37,6 +37,9 @@ PAIRS = [
     (reports.duplicate_key_report, reports_sql.REPEATED_DELIVERIES_SQL),
     (reports.post_profile_wide, reports_sql.WIDE_POST_PROFILE_SQL),
     (reports.raw_quality_profile, reports_sql.LANDED_COLUMN_PROFILE_SQL),
+    (retention.joining_cohort_retention, retention_sql.COHORT_RETENTION_SQL),
+    (tags.related_tags, tags_sql.RELATED_TAGS_SQL),
+    (tags.trending_tags, tags_sql.TRENDING_TAGS_SQL),
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.plans import stream_jobs
 from postlens.sources.landed import Landed
-from postlens.streaming.ingest import dedup_within_watermark, start_append, start_ingest, wait
+from postlens.streaming.ingest import dedup_within_watermark, start_append, start_ingest, start_ingest_all, wait, wait_for_all
 from postlens.streaming.monitor import arrival_counts, load_batches, quarantine_paths, split_malformed, start_quarantine
 from postlens.streaming.popularity import poster_popularity, top_posters
 from postlens.streaming.records import decode_records, read_record_stream, records_of
@@ -223,3 +223,13 @@ def test_well_formed_records_reach_the_entity_tables_also_after_a_restart(spark)
     assert [r.ind for r in table("pin_table")] == [5]
     bad = load_batches(spark, quarantine_paths(out)["quarantine"]).collect()
     assert sorted(bytes(r.data) for r in bad) == [b'{"ind": 3} junk', b'{"ind": null}']
+
+
+def test_streams_of_any_name_are_ingested(spark):
+    root = tempfile.mkdtemp(prefix="postlens-names-")
+    source = os.path.join(root, "source")
+    rows = [record(1, "me.pin", post_payload(1), BASE_TIME), record(2, "me.geo", b'{"ind": 2}', BASE_TIME), record(3, "me.user", b'{"ind": 3}', BASE_TIME)]
+    deliver(spark, rows, source)
+    names = {"pin": "me.pin", "geo": "me.geo", "user": "me.user"}
+    wait_for_all(start_ingest_all(lambda e: read_record_stream(spark, source), root, stream_jobs.TABLE_NAMES, stream_names=names).values())
+    assert [spark.read.parquet(os.path.join(root, t)).first().ind for t in stream_jobs.TABLE_NAMES.values()] == [1, 2, 3]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.functions.columns import parse_decimal, parse_follower_count, parse_int
 from postlens.functions.messages import decode_payload
 from postlens.plans.reports import repeated_keys
-from postlens.schemas import ENTITIES
+from postlens.schemas import ENTITIES, RAW_GEO_SCHEMA
 from postlens.sources.stored import merge_new_keys
 from postlens.streaming.ingest import start_append, wait
 from postlens.streaming.monitor import arrival_counts
@@ -85,3 +85,14 @@ def test_versions_tell_null_from_empty(spark):
     rows = [(1, None), (1, ""), (1, ""), (2, "x"), (2, "x"), (3, "y")]
     out = repeated_keys(spark.createDataFrame(rows, "k long, v string"), "k", "t")
     assert sorted(map(tuple, out.collect())) == [("t", 1, 3, 2), ("t", 2, 2, 1)]
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    numbers = ["0.0005", "12.10", "10000000.5", "-1.234567890123456789012345", "1E5", "34"]
+    payloads = [f'{{"ind": 1, "country": "a: 1.50, \\": 2.50,", "latitude": {n}}}'.encode() for n in numbers]
+    # Made-up payloads that are no JSON, though their numbers look like some.
+    payloads += [b'{"ind": 1, "latitude": 01.5}', b'{"ind": 1, "latitude": 1.5x}', b'{"ind": 1.5}']
+    rows = spark.createDataFrame([(bytearray(p),) for p in payloads], "data binary").coalesce(1)
+    got = rows.select(decode_payload("data", RAW_GEO_SCHEMA).alias("r")).select("r.*").collect()
+    assert [r.latitude for r in got] == [*numbers, None, None, None]
+    assert [r.ind for r in got] == [1] * len(numbers) + [None] * 3 and got[0].country == 'a: 1.50, ": 2.50,'
