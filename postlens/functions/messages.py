@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 # Options for writing rows as JSON: NULL fields are written as JSON null.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
-# A field's number with a fraction or an exponent, and everything before it, strings taken whole.
-_FRACTIONAL = r"(?<=:\s{0,9})-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)(?=\s*[,}])"
-_NEXT_FRACTIONAL = rf"""(?s)\G((?:"(?:[^"\\]|\\.)*+"|(?!{_FRACTIONAL})[^"])*+)({_FRACTIONAL})"""
+# A number with a fraction or an exponent as a field's value, and everything before it, strings taken whole.
+_FRACTIONAL = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)(?=\s*[,}])"
+_NEXT_FRACTIONAL = rf"""(?s)\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*{_FRACTIONAL}))*+:\s*)({_FRACTIONAL})"""
+_MAY_BE_FRACTIONAL = r":\s*-?[0-9]+[.eE]"
 
 
 def _col(c):
@@ -28,12 +29,13 @@ def decode_payload(data, schema: T.StructType) -> Column:
     """
     text = _col(data).cast("string")
     # As strings, fractional numbers keep their digits.
-    quoted = F.when(text.rlike(_FRACTIONAL), F.regexp_replace(text, _NEXT_FRACTIONAL, '$1"$2"')).otherwise(text)
+    quoted = F.when(text.rlike(_MAY_BE_FRACTIONAL), F.regexp_replace(text, _NEXT_FRACTIONAL, '$1"$2"')).otherwise(text)
     # As the one element of an array: whatever follows the object is then an error or another element.
     rows = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    parsed = F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(F.is_valid_utf8(text) & parsed.isNotNull(), parsed).otherwise(nulls)
+    # Bound to a variable, the parsed rows are worked out once for all their uses.
+    first = F.transform(F.array(rows), lambda r: F.when(F.size(r) == 1, F.get(r, F.lit(0))))
+    return F.when(F.is_valid_utf8(text), F.coalesce(F.get(first, F.lit(0)), nulls)).otherwise(nulls)
 
 
 def row_json(*fields) -> Column:

@@ -68,23 +68,25 @@ def clean_posts(raw_posts: DataFrame, sentinels=SENTINELS, dedup: bool = True, k
     )
 
 
-def clean_geo(raw_geo: DataFrame, dedup: bool = True) -> DataFrame:
-    """One cleaned row per key: ``coordinates`` [lat, lon] doubles, UTC ``timestamp``."""
+def clean_geo(raw_geo: DataFrame, dedup: bool = True, keep: tuple = ()) -> DataFrame:
+    """One cleaned row per key: ``coordinates`` [lat, lon] doubles, UTC ``timestamp``, and the columns in ``keep``."""
     df = dedup_by_key(raw_geo, ["ind"]) if dedup else raw_geo
     return df.select(
         "ind",
         "country",
         coordinates("latitude", "longitude").alias("coordinates"),
         parse_iso_utc("timestamp").alias("timestamp"),
+        *keep,
     )
 
 
-def clean_users(raw_users: DataFrame, dedup: bool = True) -> DataFrame:
-    """One cleaned row per key: ``user_name``, int ``age``, UTC ``date_joined``."""
+def clean_users(raw_users: DataFrame, dedup: bool = True, keep: tuple = ()) -> DataFrame:
+    """One cleaned row per key: ``user_name``, int ``age``, UTC ``date_joined``, and the columns in ``keep``."""
     df = dedup_by_key(raw_users, ["ind"]) if dedup else raw_users
     return df.select(
         "ind",
         full_name("first_name", "last_name").alias("user_name"),
         parse_int("age").alias("age"),
         parse_iso_utc("date_joined").alias("date_joined"),
+        *keep,
     )

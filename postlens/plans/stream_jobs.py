@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlens.session import work_dir
 from postlens.sources.landed import Landed, stream_records_glob
+from postlens.streaming.history import follower_history, start_follower_history
 from postlens.streaming.ingest import (
     dedup_within_watermark,
     first_seen_rows,
@@ -25,6 +26,8 @@ from postlens.streaming.ingest import (
     wait_for_all,
 )
 from postlens.streaming.monitor import load_batches, passed_record_stream, quarantine_paths, start_quarantine
+from postlens.streaming.profiles import post_profiles, start_profiles
+from postlens.streaming.recommendations import popular_now, recommend_profiles, start_popularity
 from postlens.streaming.records import decode_records, read_record_stream, records_of
 
 TABLE_NAMES = {"pin": "pin_table", "geo": "geo_table", "user": "user_table"}
@@ -109,3 +112,25 @@ def malformed_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     root = work_dir(spark, "quarantine")
     ingest_well_formed(record_stream(spark, tables_dir), root)
     return load_batches(spark, quarantine_paths(root)["quarantine"])
+
+
+def live_post_profiles(spark: SparkSession, tables_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """One profile per streamed post, from the entity tables that the three streams keep up to date."""
+    root = work_dir(spark, "profiles")
+    source = lambda entity: read_record_stream(spark, stream_records_glob(tables_dir), max_files_per_trigger=files_per_batch)
+    wait_for_all(start_profiles(source, root).values())
+    return post_profiles(spark, root)
+
+
+def follower_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every follower count that the post stream gave an account, with the time it held."""
+    root = work_dir(spark, "follower_history")
+    wait(start_follower_history(record_stream(spark, tables_dir), root))
+    return follower_history(spark, root)
+
+
+def profile_recommendations(spark: SparkSession, tables_dir: str, days: float = 7, k: int = 5) -> DataFrame:
+    """For every account, the accounts most popular in the last ``days`` of the stream in its favourite category."""
+    root = work_dir(spark, "recommendations")
+    wait(start_popularity(record_stream(spark, tables_dir), root))
+    return recommend_profiles(Landed(spark, tables_dir).clean_posts(), popular_now(spark, root, days), k)
