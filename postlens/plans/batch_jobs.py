@@ -1,9 +1,9 @@
 """The batch jobs: the daily topic batch, the analysis run and the incremental merge.
 
 The daily batch reads the three landed topics with their declared schemas
-(every partition), cleans them and replaces the stored cleaned tables, so a
-retry after a failure, or a second run on the same day, leaves the same three
-tables.  The analysis run answers the eight standing questions from those
+(every partition), cleans them and replaces the stored cleaned tables together,
+so readers never see a mix of two days, and a retry after a failure, or a second
+run on the same day, leaves the same three tables.  The analysis run answers the eight standing questions from those
 stored tables instead of re-reading and re-cleaning the topics per question.
 """
 
@@ -20,6 +20,7 @@ from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.plans import questions as q
 from postlens.sources.stored import load_table, merge_new_keys, store_table
 from postlens.sources.topics import read_topic
+from postlens.sources.versions import current_table, publish_tables
 
 CLEANED_TABLES = {"pin": "clean_posts", "geo": "clean_geo", "user": "clean_users"}
 _CLEANERS = {"pin": clean_posts, "geo": clean_geo, "user": clean_users}
@@ -31,12 +32,15 @@ def read_topics(spark: SparkSession, topics_root: str, prefix: str, partitions:
 
 
 def run_daily_topic_batch(spark: SparkSession, topics_root: str, prefix: str, out_root: str) -> dict[str, str]:
-    """Clean the three landed topics and replace the stored cleaned tables; returns their paths."""
+    """Clean the three landed topics and replace the stored cleaned tables, all at once; returns their paths."""
     raw = read_topics(spark, topics_root, prefix)
-    paths = {}
-    for entity, cleaner in _CLEANERS.items():
-        paths[entity] = store_table(cleaner(raw[entity]), os.path.join(out_root, CLEANED_TABLES[entity]))
-    return paths
+    paths = publish_tables(spark, out_root, {CLEANED_TABLES[e]: cleaner(raw[e]) for e, cleaner in _CLEANERS.items()})
+    return {e: paths[name] for e, name in CLEANED_TABLES.items()}
+
+
+def current_cleaned(spark: SparkSession, out_root: str) -> dict[str, str]:
+    """Paths of the cleaned tables that the last finished daily batch left."""
+    return {e: current_table(spark, out_root, name) for e, name in CLEANED_TABLES.items()}
 
 
 def load_cleaned(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:

@@ -18,8 +18,10 @@ from postlens.sources.landed import Landed, stream_records_glob
 from postlens.streaming.history import follower_history, start_follower_history
 from postlens.streaming.ingest import (
     dedup_within_watermark,
-    first_seen_rows,
+    read_first_seen,
+    read_ingested,
     start_append,
+    start_first_seen,
     start_ingest,
     start_ingest_all,
     wait,
@@ -45,7 +47,7 @@ def stream_payload_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ingest_one(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     root = work_dir(spark, "ingest")
     wait(start_ingest(record_stream(spark, tables_dir), entity, root, TABLE_NAMES[entity]))
-    return spark.read.parquet(os.path.join(root, TABLE_NAMES[entity]))
+    return read_ingested(spark, root, entity, TABLE_NAMES[entity])
 
 
 def stream_ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def stream_ingest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     wait_for_all(queries.values())
     parts = []
     for entity, name in TABLE_NAMES.items():
-        table = spark.read.parquet(os.path.join(root, name))
+        table = read_ingested(spark, root, entity, name)
         parts.append(
             table.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("ind").alias("key_count")).select(
                 F.lit(name).alias("table_name"), "row_count", "key_count"
@@ -82,9 +84,9 @@ def stream_ingest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geolocation keys emitted once each across all micro-batches, uncleaned."""
     root = work_dir(spark, "first_seen")
-    rows = first_seen_rows(record_stream(spark, tables_dir), "geo")
-    wait(start_append(rows, os.path.join(root, "table"), os.path.join(root, "_checkpoint"), "query_geo_first_seen"))
-    return spark.read.parquet(os.path.join(root, "table"))
+    rows = decode_records(records_of(record_stream(spark, tables_dir), "geo"), "geo")
+    wait(start_first_seen(rows, "ind", os.path.join(root, "table"), os.path.join(root, "_checkpoint"), "query_geo_first_seen"))
+    return read_first_seen(spark, os.path.join(root, "table"), rows.schema)
 
 
 def stream_dedup_watermarked(spark: SparkSession, tables_dir: str, delay: str = "1 hour") -> DataFrame:

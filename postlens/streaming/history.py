@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from postlens.streaming.keyed import KeyedTable
-from postlens.streaming.profiles import POSITION, cleaned_records, start_each_batch
+from postlens.streaming.keyed import KeyedTable, start_each_batch
+from postlens.streaming.profiles import POSITION, cleaned_records
 from postlens.streaming.records import records_of
 
 _AT = StructType().add("arrival_time", "timestamp").add("shard_id", "string").add("sequence_number", "string")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postlens.schemas import ENTITIES, STREAM_NAMES, STREAM_RECORD_SCHEMA
 from postlens.streaming.ingest import CLEANERS
-from postlens.streaming.keyed import KeyedTable, read_batches, write_batch
+from postlens.streaming.keyed import KeyedTable, read_batches, start_each_batch, write_batch
 from postlens.streaming.records import decode_records, records_of
 
 TABLE_NAMES = {"pin": "live_posts", "geo": "live_geo", "user": "live_users"}
@@ -37,12 +37,6 @@ def entity_table(spark: SparkSession, root: str, entity: str, name: str, fmt: st
     return KeyedTable(spark, os.path.join(root, name), schema, ("ind",), f"struct({', '.join(POSITION)})", fmt)
 
 
-def start_each_batch(records: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Call ``update`` with every micro-batch; a restart with the same ``checkpoint`` goes on after the last finished one."""
-    writer = records.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint).queryName(name)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
 def start_profiles(
     records_for: Callable[[str], DataFrame],
     root: str,

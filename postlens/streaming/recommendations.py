@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postlens.operators.relational import top_rows_per_group
-from postlens.streaming.keyed import KeyedTable
-from postlens.streaming.profiles import cleaned_records, start_each_batch
+from postlens.streaming.keyed import KeyedTable, start_each_batch
+from postlens.streaming.profiles import cleaned_records
 from postlens.streaming.records import records_of
 
 SEEN = StructType().add("category", "string").add("poster_name", "string").add("follower_count", "integer").add("arrival_time", "timestamp")

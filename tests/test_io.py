@@ -4,16 +4,18 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions import parse_iso_utc
 from postlens.operators.cleaning import clean_geo, clean_posts, clean_users
 from postlens.plans import io_jobs, reports
-from postlens.plans.batch_jobs import answers_as_rows, merge_post_batch, run_analysis, run_daily_topic_batch
+from postlens.plans.batch_jobs import answers_as_rows, current_cleaned, merge_post_batch, run_analysis, run_daily_topic_batch
 from postlens.schemas import RAW_GEO_SCHEMA, RAW_USER_SCHEMA, SENTINELS
 from postlens.sources.landed import Landed
 from postlens.sources.stored import load_table
 from postlens.sources.topics import land_topic, read_topic
+from postlens.sources.versions import current_table, publish_tables
 from tests.conftest import tables_dir
 
 
@@ -109,6 +111,7 @@ def test_daily_batch_is_retry_safe(spark):
     out = tempfile.mkdtemp(prefix="postlens-daily-")
     for _ in range(2):
         paths = run_daily_topic_batch(spark, topics, "posts", out)
+    assert current_cleaned(spark, out) == paths
     assert bag(load_table(spark, paths["pin"])) == bag(clean_posts(landed.posts))
     assert bag(load_table(spark, paths["geo"])) == bag(clean_geo(landed.geo))
     assert bag(load_table(spark, paths["user"])) == bag(clean_users(landed.users))
@@ -118,6 +121,23 @@ def test_daily_batch_is_retry_safe(spark):
     }
 
 
+def test_tables_are_replaced_together_or_not_at_all(spark):
+    root = tempfile.mkdtemp(prefix="postlens-versions-")
+    rows = lambda n: spark.range(n).toDF("ind")
+    count = lambda name: load_table(spark, current_table(spark, root, name)).count()
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, root, "a")
+    publish_tables(spark, root, {"a": rows(1), "b": rows(2)})
+    # The second table can't be worked out, after the first was written.
+    broken = rows(5).select(F.raise_error(F.lit("made up")).alias("ind"))
+    with pytest.raises(Exception, match="made up"):
+        publish_tables(spark, root, {"a": rows(9), "b": broken})
+    assert (count("a"), count("b")) == (1, 2)
+    for _ in range(2):
+        publish_tables(spark, root, {"a": rows(3), "b": rows(4)})
+    assert (count("a"), count("b")) == (3, 4)
+
+
 def test_quality_profile_matches_brute_force(spark):
     d = tables_dir("odd")
     got = {(r.table_name, r.column_name): tuple(r)[2:] for r in reports.raw_quality_profile(spark, d).collect()}
