@@ -30,6 +30,8 @@ from postlens.streaming.ingest import (
 from postlens.streaming.monitor import load_batches, passed_record_stream, quarantine_paths, start_quarantine
 from postlens.streaming.profiles import post_profiles, start_profiles
 from postlens.streaming.recommendations import popular_now, recommend_profiles, start_popularity
+from postlens.streaming.popularity import top_posters
+from postlens.streaming.running import read_arrival_counts, read_popularity, start_arrival_counts, start_popularity_windows
 from postlens.streaming.records import decode_records, read_record_stream, records_of
 
 TABLE_NAMES = {"pin": "pin_table", "geo": "geo_table", "user": "user_table"}
@@ -136,3 +138,22 @@ def profile_recommendations(spark: SparkSession, tables_dir: str, days: float =
     root = work_dir(spark, "recommendations")
     wait(start_popularity(record_stream(spark, tables_dir), root))
     return recommend_profiles(Landed(spark, tables_dir).clean_posts(), popular_now(spark, root, days), k)
+
+
+def stream_arrival_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and malformed records that arrived per stream and minute."""
+    root = work_dir(spark, "arrival_counts")
+    wait(start_arrival_counts(record_stream(spark, tables_dir), root))
+    return read_arrival_counts(spark, root)
+
+
+def poster_popularity_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts and top follower count of each poster per hour of arrival."""
+    root = work_dir(spark, "poster_popularity")
+    wait(start_popularity_windows(record_stream(spark, tables_dir), root))
+    return read_popularity(spark, root)
+
+
+def top_posters_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most active posters in each hour of arrival, ties kept."""
+    return top_posters(poster_popularity_window(spark, tables_dir))

@@ -12,9 +12,12 @@ from postlens.plans import stream_jobs
 from postlens.sources.landed import Landed
 from postlens.streaming.history import follower_history, start_follower_history
 from postlens.streaming.ingest import wait_for_all
+from postlens.streaming.monitor import arrival_counts
+from postlens.streaming.popularity import poster_popularity
 from postlens.streaming.profiles import cleaned_records, malformed_records, post_profiles, start_profiles
 from postlens.streaming.recommendations import popular_now, recommend_profiles, start_popularity
 from postlens.streaming.records import read_record_stream, records_of
+from postlens.streaming.running import read_arrival_counts, read_popularity, start_arrival_counts, start_popularity_windows
 from tests.builders import BASE_TIME, RECORD_COLUMNS, post_payload, record
 from tests.conftest import tables_dir
 
@@ -138,3 +141,25 @@ def test_recommendations_match_brute_force_over_the_landed_tables(spark):
         want |= {(name, i + 1, favourite, p.decode(), -n) for i, (n, p) in enumerate(top)}
     got = stream_jobs.profile_recommendations(spark, d).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_windows_show_each_batch_at_once_and_late_records_too(spark):
+    post = lambda i, minute, name="a", count="5": record(i, "feed-pin", post_payload(i % 10, poster_name=name, follower_count=count), at(minute))
+    parts = [[post(1, 0), post(11, 5, count="9"), post(2, 59)], [post(1, 60), post(3, 61, "b", "?")], [post(4, 30, count="10"), record(50, "feed-pin", b"{", at(61))]]
+    hour = [(at(60 * i), at(60 * i + 60)) for i in range(2)]
+    first = (*hour[0], "a", 2, 9)
+    second = [(*hour[1], "a", 1, 5), (*hour[1], "b", 1, None)]
+    for n, want in ((1, [first]), (2, [first, *second]), (3, [(*hour[0], "a", 3, 10), *second])):
+        root = run_deliveries(spark, parts[:n], start_popularity_windows)
+        assert sorted(map(tuple, read_popularity(spark, root).collect())) == want
+    root = run_deliveries(spark, parts, start_arrival_counts)
+    got = {r.window_start: (r.record_count, r.malformed_count) for r in read_arrival_counts(spark, root).collect()}
+    assert got == {at(0): (1, 0), at(5): (1, 0), at(59): (1, 0), at(60): (1, 0), at(61): (2, 1), at(30): (1, 0)}
+
+
+def test_windows_match_batch_aggregation_over_the_landed_stream(spark):
+    d = tables_dir("sf0.01")
+    records = Landed(spark, d).records
+    for job, want in ((stream_jobs.stream_arrival_counts, arrival_counts), (stream_jobs.poster_popularity_window, poster_popularity)):
+        got = job(spark, d)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want(records).select(*got.columns).collect()))
