@@ -23,9 +23,11 @@ LINE_PARTS = 16
 #: Near copies have this share of their runs of GRAM words in common.
 GRAM = 5
 COPY_SHARE = 0.8
-#: Texts are compared if they agree in all minima of a band: of 1,000 pairs just alike enough, one shares no band.
+#: Texts are compared if they agree in all samples of a band: of 1,000 pairs just alike enough, one shares no band.
 BANDS = 10
-BAND_MINIMA = 3
+BAND_SAMPLES = 3
+#: Least run hashes kept of a text.  The common share is exact for two texts that have no more together.
+SKETCH = 256
 
 
 def add_text_counts(docs: DataFrame, text: Column) -> DataFrame:
@@ -90,27 +92,47 @@ def _dealt_join(many: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     return many.withColumn("part", part).join(few, [*on, "part"]).drop("part")
 
 
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``text``, ``bands`` and ``least`` run hashes of every text with words, from its ``content``.
+
+    Evenly spaced marks are sorted in among the hashes of all runs; what
+    follows a mark is a random sample that texts share as often as they share
+    runs.  Hashes are even and marks odd, so one pass finds all samples.
+    """
+    word = F.col("_words")
+    hashed = F.transform("_words", lambda w, i: F.call_function("shiftleft", F.hash(w, *[F.get(word, i + k) for k in range(1, GRAM)]), F.lit(1)))
+    runs = F.array_distinct(F.slice(hashed, F.lit(1), F.greatest(F.size("_words") - GRAM + 1, F.lit(1))))
+    n = BANDS * BAND_SAMPLES
+    marks = F.array(*[F.lit(-(2**31) + i * (2**32 // n) | 1).cast("int") for i in range(n)])
+    is_mark = lambda x: x.bitwiseAND(F.lit(1)) == 1
+    texts = texts.withColumn("_words", sql_text.words(F.lower("content"))).where(F.size("_words") > 0)
+    texts = texts.select("text", F.sort_array(F.concat(runs, marks)).alias("_all"))
+    after = F.transform("_all", lambda x, i: F.when(is_mark(x), F.coalesce(F.get("_all", i + 1), F.lit(0))))
+    texts = texts.withColumn("_samples", F.array_compact(after))
+    sample = lambda k: F.get("_samples", F.lit(k))
+    bands = [F.xxhash64(F.lit(b), *[sample(b * BAND_SAMPLES + k) for k in range(BAND_SAMPLES)]) for b in range(BANDS)]
+    least = F.slice(F.filter(F.slice("_all", 1, SKETCH + n), lambda x: ~is_mark(x)), 1, SKETCH)
+    return texts.select("text", F.array(*bands).alias("bands"), least.alias("least"))
+
+
 def near_copies(texts: DataFrame) -> DataFrame:
     """``text`` and ``family`` of all texts that have near copies, from different texts' hashes and their ``content``.
 
-    Texts that share a band of minima are compared with the first of them, so
-    the work grows with the number of texts, not with the square of a family.
+    Texts that share a band are compared with the first of them, so the work
+    grows with the number of texts, not with the square of a family.  Only a
+    bounded sketch of each text is stored and compared.
     """
-    word = F.col("_words")
-    runs = F.transform("_words", lambda w, i: F.xxhash64(w, *[F.get(word, i + k) for k in range(1, GRAM)]))
-    sets = texts.withColumn("_words", sql_text.words(F.lower("content"))).where(F.size("_words") > 0)
-    sets = sets.select("text", F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size("_words") - GRAM + 1, F.lit(1)))).alias("runs"))
-    sets = checkpointed(sets)
-    least = lambda k: F.array_min(F.transform("runs", lambda h: F.xxhash64(h, F.lit(k))))
-    bands = [F.xxhash64(F.lit(b), *[least(b * BAND_MINIMA + k) for k in range(BAND_MINIMA)]) for b in range(BANDS)]
-    keys = checkpointed(sets.select("text", F.explode(F.array(*bands)).alias("band")))
+    sketches = checkpointed(_sketches(texts).dropDuplicates(["text"]))
+    keys = sketches.select("text", F.explode("bands").alias("band"))
     firsts = keys.groupBy("band").agg(F.min("text").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
     pairs = checkpointed(_dealt_join(keys, firsts, ["band"]).where("text != first").select("text", "first").distinct())
-    firsts = sets.join(pairs.select(F.col("first").alias("text")).distinct(), "text", "left_semi")
-    both = _dealt_join(pairs.join(sets, "text"), firsts.select(F.col("text").alias("first"), F.col("runs").alias("others")), ["first"])
-    common = F.size(F.array_intersect("runs", "others"))
-    alike = common >= COPY_SHARE * (F.size("runs") + F.size("others") - common)
-    links = both.where(alike).select(F.col("text").alias("a"), F.col("first").alias("b"))
+    own = sketches.select("text", "least")
+    # Where one text is the first of very many, Spark splits its rows.
+    both = pairs.join(own, "text").join(own.select(F.col("text").alias("first"), F.col("least").alias("others")), "first")
+    # The least hashes of both together are a fair sample of all their runs.
+    both = both.withColumn("union", F.slice(F.array_sort(F.array_union("least", "others")), 1, SKETCH))
+    common = F.size(F.array_intersect("union", F.array_intersect("least", "others")))
+    links = both.where(common >= COPY_SHARE * F.size("union")).select(F.col("text").alias("a"), F.col("first").alias("b"))
     return connected_components(links).select(F.col("node").alias("text"), F.col("component").alias("family"))
 
 
@@ -143,7 +165,7 @@ def shared_lines(
     one_each = found.groupBy("text").agg(F.min("id").alias("id"))
     same = F.col("d.id").eqNullSafe(F.col("o.id")) & (F.col("d.text") == F.col("o.text"))
     contents = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("content")).withColumn("text", F.xxhash64("content"))
-    contents = contents.alias("d").join(one_each.alias("o"), same).select("d.text", "d.content").dropDuplicates(["text"])
+    contents = contents.alias("d").join(one_each.alias("o"), same).select("d.text", "d.content")
     holders = found.select("host", "line", "text").distinct().join(near_copies(contents), "text", "left")
     lines = holders.groupBy("host", "line").agg(F.count_distinct(F.coalesce("family", "text")).alias("n"))
     lines = lines.join(often, ["host", "line"]).where(enough).select("host", "line")
