@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 
 from postlens.llm.words import slices, words_of
 
-#: Encoded words remembered by a task before it starts again.
-REMEMBERED_WORDS = 600_000
+#: Token ids of words remembered by a worker before it starts again.
+REMEMBERED_IDS = 4_000_000
 
 #: A word of its own to any such tokenizer, and hardly ever in a text.
 _MARK = "\x01"
@@ -44,9 +44,24 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, bytes] = {}
+        self.forget()
         self.mark_id = self.tokenizer.encode(_MARK, add_special_tokens=False).ids[-1]
 
+    def forget(self) -> None:
+        # Hashes of known words in order, and where each one's ids lie.
+        self.keys, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words and remember them; ``keys`` are their hashes in order."""
+        coded = self.encode_words(words)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        at = np.searchsorted(self.keys, keys)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), "<u4")])
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of every word; they go to the tokenizer as one text with marks between them."""
         if any(_MARK in w for w in words):
@@ -64,20 +79,16 @@ class WordEncoder:
         """Ids of all texts, one after the other, and the n + 1 offsets of the texts."""
         words = words_of(texts, lower=False)
         distinct, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
+        if len(self.ids) > REMEMBERED_IDS:
+            self.forget()
+        at_or_after = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at_or_after] != distinct)
         starts, ends, raw = words.starts[at[new]].tolist(), words.ends[at[new]].tolist(), words.data.tobytes()
-        found = self.encode_words([raw[a:b].decode("utf-8") for a, b in zip(starts, ends)])
-        self.known.update(zip([keys[i] for i in new], found))
-        coded = [self.known[k] for k in keys]
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        n = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        begin = np.cumsum(n) - n
-        per_word = n[which]
+        self.learn(distinct[new], [raw[a:b].decode("utf-8") for a, b in zip(starts, ends)])
+        known = np.searchsorted(self.keys, distinct)
+        begin, per_word = self.starts[known], self.sizes[known][which]
         ends = np.concatenate([[0], np.cumsum(per_word)])
-        ids = flat[np.repeat(begin[which] - ends[:-1], per_word) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(begin[which] - ends[:-1], per_word) + np.arange(ends[-1])]
         return ids, ends[words.first]
 
 
