@@ -115,14 +115,18 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return texts.select("text", F.array(*bands).alias("bands"), least.alias("least"))
 
 
-def near_copies(texts: DataFrame) -> DataFrame:
-    """``text`` and ``family`` of all texts that have near copies, from different texts' hashes and their ``content``.
+def near_copies(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """``text`` and ``family`` of all texts that have near copies, from texts' hashes and their ``content``.
+
+    With ``among`` only texts whose hash it has are compared.
 
     Texts that share a band are compared with the first of them, so the work
     grows with the number of texts, not with the square of a family.  Only a
     bounded sketch of each text is stored and compared.
     """
-    sketches = checkpointed(_sketches(texts).dropDuplicates(["text"]))
+    # Sketches are much smaller than texts, so they are made before anything is shuffled.
+    sketches = _sketches(texts).dropDuplicates(["text"])
+    sketches = checkpointed(sketches if among is None else sketches.join(among.select("text").distinct(), "text", "left_semi"))
     keys = sketches.select("text", F.explode("bands").alias("band"))
     firsts = keys.groupBy("band").agg(F.min("text").alias("first"), F.count("*").alias("n")).where("n > 1").select("band", "first")
     pairs = checkpointed(_dealt_join(keys, firsts, ["band"]).where("text != first").select("text", "first").distinct())
@@ -162,11 +166,8 @@ def shared_lines(
     often = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.first("line_words").alias("line_words")).where(F.col("n") >= min_documents)
     often = checkpointed(often.join(hosts, "host").where(enough).drop("n"))
     found = checkpointed(rows.join(often.select("host", "line"), ["host", "line"]))
-    one_each = found.groupBy("text").agg(F.min("id").alias("id"))
-    same = F.col("d.id").eqNullSafe(F.col("o.id")) & (F.col("d.text") == F.col("o.text"))
-    contents = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("content")).withColumn("text", F.xxhash64("content"))
-    contents = contents.alias("d").join(one_each.alias("o"), same).select("d.text", "d.content")
-    holders = found.select("host", "line", "text").distinct().join(near_copies(contents), "text", "left")
+    contents = docs.select(text_of(text_column).alias("content")).withColumn("text", F.xxhash64("content"))
+    holders = found.select("host", "line", "text").distinct().join(near_copies(contents, found), "text", "left")
     lines = holders.groupBy("host", "line").agg(F.count_distinct(F.coalesce("family", "text")).alias("n"))
     lines = lines.join(often, ["host", "line"]).where(enough).select("host", "line")
     # A very frequent line's rows are dealt to many tasks; each line is repeated less often than it has rows.
