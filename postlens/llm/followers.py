@@ -17,13 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.words import Words, mixed, slices, words_of
 
-BLOCK_BYTES = 4 << 20
-BLOCKS_PER_BUCKET = 2
+BLOCKS_PER_BUCKET = 3
 
 _NEXT_BITS = np.uint64(18)
 _NEXT = np.uint64((1 << 18) - 1)
@@ -35,12 +35,13 @@ STATES = 1 + _SEEN * _SHARES
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` as ``block`` and ``rows``, a compressed Arrow stream of at most BLOCK_BYTES of text or one row."""
+    """``docs`` as ``block`` and ``rows``, a compressed Arrow stream of at most SLICE_BYTES of text or one row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BLOCK_BYTES):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+        for part in slices(batches):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
                 stream.write_batch(part)
             yield pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["rows"])
 
@@ -67,14 +68,17 @@ def _codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compress well in sorted or small numbers."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Compressed, with bytes of equal weight side by side, since those of sorted or small numbers are alike."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes())
+
+
+def _bytes(column: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    for value in column:
+        yield np.frombuffer(zstandard.decompress(value.as_buffer()), np.uint8).reshape(width, -1)
 
 
 def _from_planes(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    width = np.dtype(kind).itemsize
-    parts = (np.frombuffer(v.as_buffer(), np.uint8).reshape(width, -1) for v in column)
-    return [np.ascontiguousarray(p.T).view(kind).reshape(-1) for p in parts]
+    return [np.ascontiguousarray(p.T).view(kind).reshape(-1) for p in _bytes(column, np.dtype(kind).itemsize)]
 
 
 def _state(seen: np.ndarray, best: np.ndarray, hit: np.ndarray) -> np.ndarray:
@@ -142,6 +146,5 @@ def token_states(words: Words, trains: np.ndarray, answers: pa.Table) -> tuple[n
     """State of the guess at every token of a block, ends included, and the text of each token."""
     codes, text = _codes(words)
     _, which = np.unique(codes, return_inverse=True)
-    parts = [np.frombuffer(s.as_buffer(), np.uint8).reshape(2, -1) for s in answers.sort_by("bucket").column("states")]
-    states = np.concatenate(parts, 1)
+    states = np.concatenate(list(_bytes(answers.sort_by("bucket").column("states"), 2)), 1)
     return states[trains[text].astype(np.int8), which], text
