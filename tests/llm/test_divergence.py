@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from postlens.llm import divergence
 
 COLUMNS = "doc_id long, text string, lang string, source string, rank int, item string"
@@ -63,3 +65,16 @@ def test_divergence_matches_brute_force(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert divergence.source_divergence(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_sources_of_a_term_meet_in_one_partition(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        counts = divergence.term_counts(spark.createDataFrame(made_up_rows(), COLUMNS).repartition(3))
+        places = counts.withColumn("place", F.spark_partition_id()).groupBy("lang", "term").agg(F.count_distinct("place").alias("places"), F.count("*").alias("sources")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert max(r.sources for r in places) > 3
+    assert {r.places for r in places} == {1}
